@@ -28,7 +28,7 @@ def parse_access_log(line: str | Column) -> Column:
     local = F.try_to_timestamp(grp(2), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
     sign = F.when(grp(3) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = sign * (grp(4).cast("int") * 60 + grp(5).cast("int"))
-    utc = F.timestampadd("MINUTE", -offset_min, local)
+    utc = F.timestamp_add("MINUTE", -offset_min, local)
     ok = t.rlike(ACCESS_LOG_PATTERN) & local.isNotNull()
     protocol = grp(8)
     size = grp(10)
