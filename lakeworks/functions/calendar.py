@@ -10,12 +10,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_parse_ntz(text: Column, fmt: str) -> Column:
+    """Parse text with ``fmt`` as a zone-less timestamp, null when it does not
+    parse.  The zone-aware parse only validates; the value comes from the
+    zone-less parse, so the session time zone never shifts it."""
+    valid = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(fmt)))
+
+
 def parse_timestamp(c: str | Column, fmt: str) -> Column:
     """Parse text (or a number's digits) with ``fmt`` into a zone-less
     timestamp; unparseable input becomes null."""
-    # try_to_timestamp reads the text as a wall clock in the session zone, and
-    # the cast back to zone-less uses the same zone, so the wall clock is kept.
-    return F.try_to_timestamp(_col(c).cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+    return try_parse_ntz(_col(c).cast("string"), fmt)
 
 
 def iso_weekday(c: str | Column) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.functions.calendar import try_parse_ntz
+
 CORRUPT = "_corrupt_record"
 
 
@@ -34,7 +36,7 @@ def decode_json(df: DataFrame, value_col: str, schema: T.StructType,
     for f in schema.fields:
         raw = F.col(f"_m.{f.name}")
         if isinstance(f.dataType, T.TimestampNTZType):
-            typed[f.name] = F.try_to_timestamp(raw, F.lit(ts_format)).cast("timestamp_ntz")
+            typed[f.name] = try_parse_ntz(raw, ts_format)
         elif isinstance(f.dataType, T.StringType):
             typed[f.name] = raw
         else:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeworks.functions.calendar import try_parse_ntz
+
 # host, two space-free tokens, [dd/Mon/yyyy:HH:mm:ss +hhmm], "METHOD PATH [PROTOCOL]",
 # three-digit status and a size of digits or '-'.
 ACCESS_LOG_PATTERN = (
@@ -25,7 +27,7 @@ def parse_access_log(line: str | Column) -> Column:
     def grp(i: int) -> Column:
         return F.regexp_extract(t, ACCESS_LOG_PATTERN, i)
 
-    local = F.try_to_timestamp(grp(2), F.lit("dd/MMM/yyyy:HH:mm:ss")).cast("timestamp_ntz")
+    local = try_parse_ntz(grp(2), "dd/MMM/yyyy:HH:mm:ss")
     sign = F.when(grp(3) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset_min = sign * (grp(4).cast("int") * 60 + grp(5).cast("int"))
     utc = F.timestamp_add("MINUTE", -offset_min, local)

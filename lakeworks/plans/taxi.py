@@ -83,6 +83,8 @@ SELECT '{c}' AS column_name, COUNT({c}) AS n, AVG({c}) AS mean,
        QUANTILE_CONT({c}, 0.75) AS q75, MAX({c}) AS max_value
 FROM taxi_trips""" for c in AMOUNT_COLUMNS)
 
+LOAD_TRIP_FACT_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS dt FROM taxi_trips"
+
 REFRESH_DATES = [_dt.date(2020, 3, 16), _dt.date(2020, 7, 1)]
 
 
