@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import ship_package
+
 
 def normal_two_sided_p(z: float) -> float:
     """2 x (1 - Phi(|z|)), capped at 1."""
@@ -80,9 +82,11 @@ def _t_p(t: pd.Series, df: pd.Series) -> pd.Series:
 
 def normal_p_value(z: Column) -> Column:
     """Two-sided normal p-value of a z column (null stays null)."""
+    ship_package()
     return _normal_p(z)
 
 
 def t_p_value(t: Column, df: Column) -> Column:
     """Two-sided Student t p-value of a t column with its degrees of freedom."""
+    ship_package()
     return _t_p(t, df)

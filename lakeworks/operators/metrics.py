@@ -54,7 +54,7 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     counted = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     ranked = running_totals(counted, [score], ["pos", "neg"], ascending=False)
-    totals = counted.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = counted.agg(F.sum("pos").alias("_npos"), F.sum("neg").alias("_nneg"))
     return ranked.crossJoin(F.broadcast(totals))
 
 
@@ -62,11 +62,11 @@ def threshold_curves(df: DataFrame, label: str, score: str) -> DataFrame:
     """For each distinct score t (predict positive when score >= t): tp, fp,
     tpr, fpr, fnr and precision; rates are null on a zero denominator."""
     c = score_counts(df, label, score)
-    tpr = F.try_divide(F.col("cum_pos"), F.col("P"))
+    tpr = F.try_divide(F.col("cum_pos"), F.col("_npos"))
     return c.select(F.col(score).cast("double").alias("threshold"),
                     F.col("cum_pos").cast("bigint").alias("tp"), F.col("cum_neg").cast("bigint").alias("fp"),
                     tpr.cast("double").alias("tpr"),
-                    F.try_divide(F.col("cum_neg"), F.col("N")).cast("double").alias("fpr"),
+                    F.try_divide(F.col("cum_neg"), F.col("_nneg")).cast("double").alias("fpr"),
                     (1 - tpr).cast("double").alias("fnr"),
                     F.try_divide(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
                     .cast("double").alias("precision"))
@@ -83,10 +83,10 @@ def binary_metrics(df: DataFrame, label: str, score: str, threshold: float = 0.5
     prev_all = prev_pos + F.col("cum_neg") - F.col("neg")
     prev_prec = F.when(prev_all == 0, F.lit(1.0)).otherwise(prev_pos / prev_all)
     curve = c.agg(
-        F.sum(F.col("pos") * (F.col("N") - F.col("cum_neg") + 0.5 * F.col("neg"))).alias("_auc"),
+        F.sum(F.col("pos") * (F.col("_nneg") - F.col("cum_neg") + 0.5 * F.col("neg"))).alias("_auc"),
         F.sum(F.col("pos") * prec).alias("_ap"),
         F.sum(F.col("pos") * (prec + prev_prec) / 2.0).alias("_trap"),
-        F.first("P").alias("P"), F.first("N").alias("N"))
+        F.first("_npos").alias("_npos"), F.first("_nneg").alias("_nneg"))
     y = F.col(label).cast("double")
     p = F.least(F.greatest(F.col(score).cast("double"), F.lit(eps)), F.lit(1 - eps))
     pred = F.col(score) > threshold
@@ -98,9 +98,9 @@ def binary_metrics(df: DataFrame, label: str, score: str, threshold: float = 0.5
     precision = F.coalesce(F.try_divide(F.col("_tp"), F.col("_pp")), F.lit(0.0))
     recall = F.coalesce(F.try_divide(F.col("_tp"), F.col("_ap1")), F.lit(0.0))
     res = out.select(
-        F.try_divide(F.col("_auc"), F.col("P") * F.col("N")).cast("double").alias("roc_auc"),
-        F.try_divide(F.col("_ap"), F.col("P")).cast("double").alias("average_precision"),
-        F.try_divide(F.col("_trap"), F.col("P")).cast("double").alias("pr_auc_trapezoid"),
+        F.try_divide(F.col("_auc"), F.col("_npos") * F.col("_nneg")).cast("double").alias("roc_auc"),
+        F.try_divide(F.col("_ap"), F.col("_npos")).cast("double").alias("average_precision"),
+        F.try_divide(F.col("_trap"), F.col("_npos")).cast("double").alias("pr_auc_trapezoid"),
         F.col("log_loss").cast("double"), precision.cast("double").alias("precision"),
         recall.cast("double").alias("recall"))
     return res.withColumn("f1", F.when(F.col("precision") + F.col("recall") > 0,

@@ -65,3 +65,32 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir.rstrip("/"), f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in executor Python workers (as
+    ``--py-files`` would), once per context.  Needed only by operators that
+    run Python inside tasks; on a cluster where the package is installed on
+    every node it is harmless."""
+    import importlib.util
+    import shutil
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if getattr(sc, "_lakeworks_shipped", False):
+        return
+    pkg_dir = os.path.dirname(importlib.util.find_spec("lakeworks").origin)
+    staging = tempfile.mkdtemp(prefix="lakeworks-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "lakeworks"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="lakeworks")
+    sc.addPyFile(archive)
+    sc._lakeworks_shipped = True

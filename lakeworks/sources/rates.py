@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.functions.text import csv_field, parse_decimal_comma
+from lakeworks.session import ship_package
 
 RATES_XML_SCHEMA = T.StructType([
     T.StructField("_Date", T.StringType()),
@@ -32,6 +33,8 @@ RATE_COLUMNS = ["dt", "id", "num_code", "char_code", "nominal", "name", "value"]
 def decode_bytes(c: str | Column, encoding: str) -> Column:
     """Bytes to text in any Python codec (windows-1251 included), applied to
     Arrow batches; undecodable bytes become U+FFFD."""
+    ship_package()
+
     @F.pandas_udf(T.StringType())
     def _decode(s: pd.Series) -> pd.Series:
         return s.map(lambda b: None if b is None else bytes(b).decode(encoding, errors="replace"))
