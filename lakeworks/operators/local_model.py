@@ -44,6 +44,7 @@ class GaussianNB:
 def fit_gaussian_nb(df: DataFrame, vector_col: str, label: str) -> GaussianNB:
     """Class counts, means and variances of an array column, aggregated by
     Spark per (class, position); only the k x d statistics reach the driver."""
+    df = df.where(F.col(label).isNotNull() & F.col(vector_col).isNotNull())
     long = df.select(F.col(label).alias("_c"), F.posexplode(vector_col).alias("_i", "_v"))
     stats = long.groupBy("_c", "_i").agg(F.avg("_v").alias("m"), F.var_pop("_v").alias("v"))
     counts = {r["_c"]: r["n"] for r in df.groupBy(F.col(label).alias("_c"))
@@ -78,8 +79,11 @@ def score_local_model(df: DataFrame, load_model: Callable[[], object], features:
         if model is None:
             model = _LOADED[key] = load_model()
         for s in batches:
-            X = np.vstack(s.to_numpy()) if len(s) else np.zeros((0, 0))
-            out = model.predict(X) if len(s) else np.array([])
-            yield pd.Series(out)
+            ok = s.map(lambda v: v is not None and len(v) > 0).to_numpy(dtype=bool)
+            out = pd.Series([None] * len(s), dtype="object")
+            if ok.any():
+                X = np.vstack([np.asarray(v, dtype=float) for v in s[ok]])
+                out[ok] = model.predict(X)
+            yield out
 
     return _predict(F.col(features) if isinstance(features, str) else features)
