@@ -132,7 +132,9 @@ def threshold_costs_frame(curves: DataFrame, fp_cost: float = 1.0, fn_cost: floa
     if integral:
         cost = cost.cast("bigint")
     costed = withp.select("threshold", cost.alias("cost"))
-    best = costed.agg(F.min_by("threshold", F.struct("cost", "threshold")).alias("_best"))
+    least = costed.agg(F.min("cost").alias("_c"))
+    best = costed.join(F.broadcast(least), F.col("cost") == F.col("_c")) \
+        .agg(F.min("threshold").alias("_best"))
     return costed.crossJoin(F.broadcast(best)).select(
         "threshold", "cost", (F.col("threshold") == F.col("_best")).alias("is_min"))
 

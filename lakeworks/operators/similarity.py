@@ -16,16 +16,24 @@ from lakeworks.operators.aggregates import top_n_per_group
 def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                    value: str = "rating", ts: str = "rated_at") -> DataFrame:
     """One rating per (user, item): the latest by ``ts``, the largest value
-    among ties; exact repeats collapse."""
-    return ratings.groupBy(user, item).agg(
-        F.max_by(F.col(value), F.struct(F.col(ts), F.col(value))).alias(value))
+    among ties; exact repeats collapse.
+
+    Time and rating are packed into one long (time x 2^16 + rating + 2^15),
+    so the pick is a plain ``max`` that Spark pre-aggregates in hash maps;
+    ratings must lie in [-32768, 32767] and times in whole units."""
+    shift = 1 << 16
+    packed = F.col(ts).cast("long") * shift + (F.col(value).cast("long") + (shift >> 1))
+    agg = ratings.groupBy(user, item).agg(F.max(packed).alias("_packed"))
+    return agg.select(user, item, (F.pmod(F.col("_packed"), F.lit(shift)) - (shift >> 1))
+                      .cast("int").alias(value))
 
 
 def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                    value: str = "rating") -> DataFrame:
     """(user, item1, item2, x, y) for every user who rated both items, with
-    item1 < item2.  ``ratings`` must hold one row per (user, item)."""
-    by_user = ratings.select(user, item, value).repartition(user)
+    item1 < item2.  ``ratings`` must hold one row per (user, item); when it
+    is already hash-partitioned by user the join adds no shuffle."""
+    by_user = ratings.select(user, item, value)
     a = by_user.select(F.col(user), F.col(item).alias("item1"), F.col(value).alias("x"))
     b = by_user.select(F.col(user), F.col(item).alias("item2"), F.col(value).alias("y"))
     return a.join(b, user).where(F.col("item1") < F.col("item2"))
@@ -44,12 +52,18 @@ def _pair_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                    value: str = "rating",
+                    value: str = "rating", ts: str | None = "rated_at",
                     pair_names: tuple[str, str] = ("movie1", "movie2")) -> DataFrame:
     """Per item pair (item1 < item2) with a co-rater: cosine score over
     co-raters only (0 when a norm is 0), co-rater count and both means.
-    ``ratings`` must hold one row per (user, item)."""
-    scores = _pair_scores(co_rated_pairs(ratings, user, item, value), ["item1", "item2"])
+
+    Raw ratings are hash-partitioned by user once; the latest-rating pick
+    (when ``ts`` is given) and the self-join both run on that partitioning,
+    so the only other shuffle is the per-pair aggregate.  Without ``ts`` the
+    ratings must already hold one row per (user, item)."""
+    by_user = ratings.repartition(user)
+    kept = latest_ratings(by_user, user, item, value, ts) if ts else by_user
+    scores = _pair_scores(co_rated_pairs(kept, user, item, value), ["item1", "item2"])
     return scores.withColumnsRenamed({"item1": pair_names[0], "item2": pair_names[1]})
 
 

@@ -80,7 +80,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of every co-rated movie pair."""
-    return item_similarity(latest_ratings(read_ratings(spark, data_dir)))
+    return item_similarity(read_ratings(spark, data_dir))
 
 
 def run_similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 7,

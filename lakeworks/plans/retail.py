@@ -19,7 +19,7 @@ from lakeworks.operators.retail import (categorize_products, clean_retail_lines,
 from lakeworks.operators.segments import divisive_cost_by_k, kmeans_segments, standardize
 from lakeworks.operators.stats import compare_groups, mann_whitney, pooled_t_test
 from lakeworks.plans.retail_sql import CORRELATION_COLUMNS
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, stored_table, table_path
 from lakeworks.sources.tables import RETAIL_LINE_SCHEMA, read_table
 
 FEATURES = ["orders", "quantity", "mean_price", "weekend_lines"]
@@ -35,15 +35,20 @@ def read_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, enriched order lines (lazy)."""
-    return clean_retail_lines(read_lines(spark, data_dir), read_rules(spark, data_dir))
+    """The cleaned, enriched order lines, stored once per version of the
+    inputs and read back by every later analysis."""
+    inputs = [table_path(data_dir, "retail_lines"), table_path(data_dir, "category_keywords")]
+    return stored_table(spark, "clean_retail_lines", inputs,
+                        lambda: clean_retail_lines(read_lines(spark, data_dir),
+                                                   read_rules(spark, data_dir)))
 
 
 def run_clean_retail_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Clean the order lines and store them as a Parquet table that later
-    analysis reads; returns the stored table."""
+    """Clean the order lines and write them as a Parquet table at ``target``
+    (a new folder when not given); returns the written table."""
     target = target or job_dir(spark, "clean_retail_lines")
-    clean_lines(spark, data_dir).write.mode("overwrite").parquet(target)
+    clean_retail_lines(read_lines(spark, data_dir), read_rules(spark, data_dir)) \
+        .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

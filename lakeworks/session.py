@@ -94,3 +94,35 @@ def ship_package(spark: SparkSession | None = None) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="lakeworks")
     sc.addPyFile(archive)
     sc._lakeworks_shipped = True
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes and
+    modification times), so a stored derived table is rebuilt when any
+    input changes."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1()
+    for p in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            h.update(f"{p}:missing".encode())
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            h.update(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def stored_table(spark: SparkSession, name: str, inputs: list[str], build) -> "DataFrame":
+    """Read the derived table ``name`` built from ``inputs``, building and
+    writing it first when no table exists for the current inputs.  Later
+    jobs then read a compact table instead of recomputing the derivation."""
+    path = f"{work_root(spark)}/lakeworks/tables/{name}-{input_fingerprint(spark, inputs)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -74,3 +74,14 @@ def preview_stream(df: DataFrame, name: str, sink: str = "memory", mode: str = "
     """Show the current result of a named query (console) or keep it as an
     in-memory table ``name`` for interactive inspection."""
     return df.writeStream.outputMode(mode).format(sink).queryName(name).start()
+
+
+def publish_table(df: DataFrame, value_col: str, target: str, kafka: dict | None = None) -> None:
+    """Publish a batch of messages (one per row of ``value_col``): to a Kafka
+    topic when ``kafka`` gives {'topic': ..., 'kafka.bootstrap.servers': ...},
+    else as text lines in ``target``."""
+    out = df.select(F.col(value_col).alias("value"))
+    if kafka:
+        out.write.format("kafka").options(**kafka).save()
+    else:
+        out.write.mode("overwrite").text(target)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, rows_equal
-from lakeworks.operators.similarity import item_similarity, latest_ratings
+from lakeworks.operators.similarity import item_similarity
 from lakeworks.plans import movies
 
 TABLES = ["movie_ratings", "movie_titles"]
@@ -33,7 +33,7 @@ def test_similarity_edge_cases(spark):
     rows = [(1, 10, 3, 100), (1, 11, 5, 100), (2, 10, 4, 100), (2, 10, 4, 100),
             (2, 12, 2, 100), (2, 12, 5, 200), (3, 11, 1, 100), (3, 12, 1, 100)]
     r = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
-    got = {(x.movie1, x.movie2): x for x in item_similarity(latest_ratings(r)).collect()}
+    got = {(x.movie1, x.movie2): x for x in item_similarity(r).collect()}
     assert got[(10, 11)].score == 1.0 and got[(10, 11)].co_raters == 1
     assert got[(10, 12)].mean_rating2 == 5.0
     assert set(got) == {(10, 11), (10, 12), (11, 12)}
