@@ -69,9 +69,15 @@ def external_table(spark: SparkSession, database: str, name: str, path: str,
 def materialize_mart(spark: SparkSession, df: DataFrame, table: str, path: str,
                      partition_cols: Iterable[str] = ()) -> DataFrame:
     """Store a query result as a named table at ``path`` and return the
-    stored table."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    stored table.
+
+    A mart is small (one row per group) but may have many partitions (one
+    per date), so its rows are spread over the default parallelism by
+    partition value: each task then writes only its own dates' files."""
     cols = list(partition_cols)
+    if cols:
+        df = df.repartition(spark.sparkContext.defaultParallelism, *cols)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if cols:
         writer = writer.partitionBy(*cols)
     if "." in table:
@@ -97,7 +103,7 @@ def refresh_mart(spark: SparkSession, build: Callable[[DataFrame], DataFrame],
         fresh = build(facts.where(fact_date.isin(*wanted)))
         mode_opts = {"partitionOverwriteMode": "dynamic"}
     stored_cols = spark.table(table).columns
-    (fresh.select(*stored_cols).write.mode("overwrite")
-          .options(**mode_opts).insertInto(table))
+    (fresh.select(*stored_cols).repartition(spark.sparkContext.defaultParallelism, date_col)
+          .write.mode("overwrite").options(**mode_opts).insertInto(table))
     spark.catalog.refreshTable(table)
     return spark.table(table)
