@@ -60,3 +60,12 @@ def format_percent(c: str | Column, scale: int = 1) -> Column:
     """Render a percentage as text with ``scale`` decimals and a trailing
     ``%`` (38.4 becomes '38.4%')."""
     return F.concat(_col(c).cast(f"decimal(38,{scale})").cast("string"), F.lit("%"))
+
+
+def apply_threshold(probability: str | Column, t: float = 0.5, positive_index: int = 1) -> Column:
+    """1 when the positive-class element of a probability vector (or array)
+    is strictly above ``t``, else 0."""
+    from pyspark.ml.functions import vector_to_array
+
+    arr = vector_to_array(_col(probability))
+    return F.when(arr[positive_index] > t, F.lit(1)).otherwise(F.lit(0))

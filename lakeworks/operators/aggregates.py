@@ -119,22 +119,37 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
-def term_frequencies(texts: DataFrame, text_col: str) -> DataFrame:
+def term_frequencies(texts: DataFrame, text_col: str, lemmas: DataFrame | None = None) -> DataFrame:
     """Per term (maximal run of letters): occurrences summed over the given
     texts and the number of texts containing it.  ``texts`` should already be
-    the distinct texts when counts over distinct texts are wanted."""
+    the distinct texts when counts over distinct texts are wanted.  With a
+    (form, lemma) table, each form found there is counted under its lemma."""
     terms = texts.select(F.col(text_col).alias("_text"),
                          F.explode(letter_terms(text_col)).alias("term"))
+    if lemmas is not None:
+        forms = lemmas.select(F.col("form").alias("term"), F.col("lemma"))
+        terms = terms.join(forms, "term", "left").select(
+            "_text", F.coalesce("lemma", "term").alias("term"))
     per_text = terms.groupBy("term", "_text").agg(F.count(F.lit(1)).alias("_k"))
     return per_text.groupBy("term").agg(F.sum("_k").cast("bigint").alias("occurrences"),
                                         F.count(F.lit(1)).cast("bigint").alias("products"))
 
 
-def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def column_profile(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """Per column: its SQL type name, non-null count and distinct non-null
-    count (exact).  The distinct counts are computed in one pass over a long
-    (column, value) form, so the work is one shuffle however many columns."""
+    count.  Exact counts come from one pass over a long (column, value) form,
+    one shuffle however many columns; ``exact=False`` uses HyperLogLog
+    sketches instead (no shuffle of values at all)."""
     cols = list(cols or df.columns)
+    if not exact:
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        agg = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
+                     *[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)])
+        return agg.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
+                     F.col(f"n{i}").cast("bigint").alias("non_null"),
+                     F.col(f"d{i}").cast("bigint").alias("distinct_values"))
+            for i, c in enumerate(cols)])))
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),

@@ -167,3 +167,40 @@ def slice_rows(df: DataFrame, order: Sequence[str], n: int, offset: int = 0) ->
 def numeric_columns(df: DataFrame) -> list[str]:
     """Names of the numeric columns, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
+# Dimensions up to this many rows are broadcast by join_dimension.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def literal_dimension(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small dimension table built from literal rows."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
+                   how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join facts to a dimension.  The dimension is broadcast only after its
+    row count is checked against ``row_limit``; a larger one is joined with
+    a shuffle (adaptive execution may still broadcast it once measured).
+    With an inner join, facts with a null or unknown key drop out."""
+    small = dim.limit(row_limit + 1).count() <= row_limit
+    return fact.join(F.broadcast(dim) if small else dim, on, how)
+
+
+def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast each column named in ``schema`` to its type; values that do not
+    convert (text in a number column, bad dates) become null instead of
+    failing the job.  Binary becomes UTF-8 text when the target is a string."""
+    types = {f.name: f.dataType for f in schema.fields}
+    out = []
+    for c in df.columns:
+        if c in types:
+            src = df.schema[c].dataType
+            if isinstance(src, T.BinaryType) and isinstance(types[c], T.StringType):
+                out.append(F.col(c).cast("string").alias(c))
+            else:
+                out.append(F.col(c).try_cast(types[c]).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

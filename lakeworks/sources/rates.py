@@ -74,3 +74,12 @@ def rate_csv_lines(docs: DataFrame, keep: list[str] = ()) -> DataFrame:
               F.col("v.Nominal"), F.col("v.Name"), F.translate(F.col("v.Value"), ",", ".")]
     line = F.concat_ws(",", *[F.coalesce(csv_field(f), F.lit("")) for f in fields])
     return flat.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"), line.alias("line"))
+
+
+def read_rates_xml(spark, path: str, encoding: str = "windows-1251") -> DataFrame:
+    """Read a folder of daily rate XML files (one document per file, in the
+    given charset) with the declared schema: one row per document with the
+    root date text and its Valute array, as :func:`parse_rate_documents`."""
+    docs = (spark.read.format("xml").option("rowTag", "ValCurs").option("encoding", encoding)
+            .option("ignoreSurroundingSpaces", "false").schema(RATES_XML_SCHEMA).load(path))
+    return docs.select(F.col("_Date").alias("date_text"), F.col("Valute").alias("valutes"))

@@ -56,3 +56,40 @@ def test_publish_table_writes_one_line_per_row(spark, scratch):
     df = spark.createDataFrame([('{"a": 1}',), ('{"a": 2}',)], "value string")
     publish_table(df, "value", f"{scratch}/feed")
     assert sorted(r.value for r in spark.read.text(f"{scratch}/feed").collect()) == ['{"a": 1}', '{"a": 2}']
+
+
+def test_rates_xml_files_and_external_table(spark, scratch):
+    # made-up rate file in windows-1251 with a comma in a name and a leading-zero code
+    from lakeworks.sources.rates import rate_rows, read_rates_xml
+    from lakeworks.sources.sinks import external_table
+    os.makedirs(f"{scratch}/xml")
+    doc = ('<?xml version="1.0" encoding="windows-1251"?>\n<ValCurs Date="02.03.2021" name="x">'
+           '<Valute ID="R01010"><NumCode>036</NumCode><CharCode>AUD</CharCode><Nominal>1</Nominal>'
+           '<Name>Доллар, австралийский</Name><Value>57,2047</Value></Valute></ValCurs>')
+    with open(f"{scratch}/xml/d.xml", "wb") as f:
+        f.write(doc.encode("cp1251"))
+    rows = rate_rows(read_rates_xml(spark, f"{scratch}/xml")).collect()
+    assert rows[0].name == "Доллар, австралийский" and rows[0].num_code == "036"
+    assert str(rows[0].value) == "57.2047" and str(rows[0].dt) == "2021-03-02"
+    spark.createDataFrame([(1, "a")], "id int, name string").write.parquet(f"{scratch}/dim")
+    t = external_table(spark, "ext_db", "dim", f"{scratch}/dim", "parquet",
+                       database_location=f"{scratch}/ext_db")
+    assert t.count() == 1 and spark.table("ext_db.dim").columns == ["id", "name"]
+
+
+def test_cast_join_threshold_profile(spark):
+    from pyspark.ml.linalg import Vectors
+    from lakeworks.functions.numeric import apply_threshold
+    from lakeworks.operators.aggregates import column_profile
+    from lakeworks.operators.relational import cast_columns, join_dimension, literal_dimension
+    df = spark.createDataFrame([("1", "2.5"), ("x", None)], "a string, b string")
+    out = cast_columns(df, T.StructType([T.StructField("a", T.IntegerType()),
+                                         T.StructField("b", T.DoubleType())])).collect()
+    assert [tuple(r) for r in out] == [(1, 2.5), (None, None)]
+    dim = literal_dimension(spark, [(1, "one")], "id int, name string")
+    facts = spark.createDataFrame([(1,), (2,), (None,)], "id int")
+    assert [r.name for r in join_dimension(facts, dim, "id").collect()] == ["one"]
+    p = spark.createDataFrame([(Vectors.dense([0.4, 0.6]),), (Vectors.dense([0.5, 0.5]),)], ["probability"])
+    assert [r[0] for r in p.select(apply_threshold("probability")).collect()] == [1, 0]
+    prof = {r.column_name: r for r in column_profile(df, exact=False).collect()}
+    assert prof["a"].non_null == 2 and prof["b"].distinct_values == 1
