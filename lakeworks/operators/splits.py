@@ -50,7 +50,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float, seed: int,
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
     sizes = df.groupBy(label).agg(F.floor(F.count(F.lit(1)) * test_share + 0.5).alias("_k"))
     ranked = row_positions(hashed, ["_h"], [label], name="_pos")
-    out = ranked.join(F.broadcast(sizes), label, "left")
+    out = ranked.join(sizes, label, "left")
     return out.withColumn(name, F.when(F.col("_pos") <= F.col("_k"), F.lit("test"))
                           .otherwise(F.lit("train"))).drop("_h", "_pos", "_k")
 
