@@ -111,3 +111,18 @@ def duplicate_rows_by_date(df: DataFrame, cols: Sequence[str], date_expr: Column
     return per_date.where(F.col("extra_copies") > 0).select(
         date_name, F.col("rows_total").cast("bigint"), F.col("extra_copies").cast("bigint"),
         (F.col("extra_copies") / F.col("rows_total")).cast("double").alias("extra_share"))
+
+
+def tips_by_zone(trips: DataFrame, zone_col: str = "pulocation_id") -> DataFrame:
+    """Per pickup zone: trips, mean tip (exact cents, half away from zero to
+    2 places), total tips and tip ratio sum(tip) / sum(total) (null when the
+    total is 0).  A zone holding a large share of trips is pre-aggregated in
+    every task before the shuffle, so it costs one row per task."""
+    agg = trips.groupBy(zone_col).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.sum(to_cents("tip_amount")).alias("_cents"), F.count("tip_amount").alias("_tips"),
+        F.sum(to_cents("total_amount")).alias("_total"))
+    return agg.select(
+        zone_col, "trips", mean_of_cents("_cents", "_tips").alias("tips_average_amount"),
+        (F.col("_cents") / 100).cast("decimal(18,2)").alias("tips_sum"),
+        F.try_divide(F.col("_cents"), F.col("_total")).cast("double").alias("tip_ratio"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.marts import (daily_tips_mart, duplicate_rows_by_date, monthly_tips,
-                                       payment_dimension, weekly_payment_mart)
+                                       payment_dimension, tips_by_zone, weekly_payment_mart)
 from lakeworks.operators.quantiles import describe_columns
 from lakeworks.session import job_dir, work_root
 from lakeworks.sources.sinks import (load_partitioned_fact, materialize_mart, refresh_mart,
@@ -83,6 +83,18 @@ SELECT '{c}' AS column_name, COUNT({c}) AS n, AVG({c}) AS mean,
        QUANTILE_CONT({c}, 0.75) AS q75, MAX({c}) AS max_value
 FROM taxi_trips""" for c in AMOUNT_COLUMNS)
 
+TIPS_BY_PICKUP_ZONE_SQL = """
+WITH g AS (
+  SELECT pulocation_id, count(*) AS trips,
+         sum(CAST(CAST(tip_amount AS DECIMAL(18, 2)) * 100 AS BIGINT)) AS c, count(tip_amount) AS k,
+         sum(CAST(CAST(total_amount AS DECIMAL(18, 2)) * 100 AS BIGINT)) AS t
+  FROM taxi_trips GROUP BY 1)
+SELECT pulocation_id, trips,
+       CAST(SIGN(c) * FLOOR((ABS(c) * 2 + k) / (2 * k)) / 100 AS DECIMAL(12, 2)) AS tips_average_amount,
+       CAST(c / 100 AS DECIMAL(18, 2)) AS tips_sum, CASE WHEN t = 0 THEN NULL ELSE c / t END AS tip_ratio
+FROM g
+"""
+
 LOAD_TRIP_FACT_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS dt FROM taxi_trips"
 
 REFRESH_DATES = [_dt.date(2020, 3, 16), _dt.date(2020, 7, 1)]
@@ -176,6 +188,11 @@ def run_trip_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_rows_by_date(trips, TRIP_COLUMNS, F.to_date("tpep_pickup_datetime"))
 
 
+def run_tips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip level and tip ratio per pickup zone over every trip."""
+    return tips_by_zone(read_trips(spark, data_dir))
+
+
 def run_trip_amounts_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the distance
     and money columns."""

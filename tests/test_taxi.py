@@ -78,3 +78,8 @@ def test_mean_rounds_half_away_from_zero(spark):
            for r in daily_tips_mart(trips, payment_dimension(spark)).collect()}
     assert got == {("Credit card", "2020-01-01"): ("0.02", 2, 2),
                    ("Cash", "2020-01-02"): ("-0.02", 2, None)}
+
+
+def test_tips_by_pickup_zone_matches_sql(spark, sf001):
+    got = taxi.run_tips_by_pickup_zone(spark, sf001).collect()
+    rows_equal(got, duck(taxi.TIPS_BY_PICKUP_ZONE_SQL, sf001, ["taxi_trips"]))
