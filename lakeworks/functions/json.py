@@ -53,8 +53,7 @@ def decode_json(df: DataFrame, value_col: str, schema: T.StructType,
     return valid, invalid
 
 
-def encode_json(cols: list[str | Column], ts_format: str | None = None,
-                schema: T.StructType | None = None) -> Column:
+def encode_json(cols: list[str | Column], ts_format: str | None = None) -> Column:
     """Pack columns into one JSON object text.  Null fields are left out.
     With ``ts_format`` zone-less timestamps are written with that pattern."""
     opts = {"timestampNTZFormat": ts_format} if ts_format else {}

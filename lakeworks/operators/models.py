@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.features import assemble_features
+from lakeworks.session import path_exists
 
 FAMILIES = {"tree": DecisionTreeClassifier, "forest": RandomForestClassifier, "boosted": GBTClassifier}
 
@@ -117,11 +118,10 @@ def save_model_version(spark: SparkSession, model: PipelineModel, store: str, na
     """Save a fitted pipeline as the next version of ``name`` and record the
     version with no stage.  Returns the version number."""
     versions = f"{store}/versions"
-    try:
+    latest = 0
+    if path_exists(spark, versions):
         latest = spark.read.parquet(versions).where(F.col("name") == name) \
             .agg(F.max("version")).first()[0] or 0
-    except Exception:
-        latest = 0
     version = int(latest) + 1
     path = f"{store}/models/{name}/v{version}"
     model.write().overwrite().save(path)

@@ -11,6 +11,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import work_root
+
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z",
                 keep: Sequence[str] = ()) -> DataFrame:
@@ -49,9 +51,7 @@ def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2,
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=100, tol=0.0,
                    predictionCol="_seg").fit(vec)
     current = model.transform(vec).select(id_col, *cols, F.col("_seg").cast("int").alias("_seg"))
-    if spark.sparkContext.getCheckpointDir() is None:
-        from lakeworks.session import work_root
-        work_root(spark)
+    work_root(spark)
     current = current.checkpoint()
     for _ in range(max_polish):
         means = current.groupBy("_seg").agg(*[F.avg(c).alias(c) for c in cols]).collect()

@@ -44,6 +44,7 @@ def select_bot_model(spark: SparkSession, sessions: DataFrame, save_to: str,
     """Hold out 20% of sessions, tune each family by k-fold weighted F1 on
     the rest, score each tuned family on the held-out rows, save the best
     family's fitted pipeline to ``save_to`` and report every family."""
+    work_root(spark)  # the split is checkpointed into the shared work folder
     split = random_split(sessions, [0.8, 0.2], SEED, names=("fit", "holdout"), name="_part")
     fit = split.where(F.col("_part") == "fit").drop("_part").checkpoint()
     holdout = split.where(F.col("_part") == "holdout").drop("_part").checkpoint()

@@ -44,6 +44,7 @@ def train_driver_risk(spark: SparkSession, drivers: DataFrame, store: str,
     80/20 split of the rest, refit it, evaluate on the test drivers, append
     the run's parameters and metrics, and save the pipeline as a new version
     (stage None).  Returns the metric rows and the version number."""
+    work_root(spark)  # the split is checkpointed into the shared work folder
     run_id = run_id or uuid.uuid4().hex[:16]
     split = random_split(drivers, [0.8, 0.2], SEED, names=("fit", "test"), name="_part")
     fit = split.where(F.col("_part") == "fit").drop("_part").checkpoint()

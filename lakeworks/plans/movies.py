@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.similarity import (item_similarity, latest_ratings, similar_items_all,
                                             similar_to_item)
 from lakeworks.operators.splits import block_folds, per_user_holdout
-from lakeworks.session import job_dir
+from lakeworks.session import job_dir, work_root
 from lakeworks.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -104,6 +104,7 @@ def run_per_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, sto
                          cap: int = 0, target: str | None = None) -> DataFrame:
     """Hold out each user's first ten ratings; the base and test sets are
     written as separate tables sorted by user and movie, and read back."""
+    work_root(spark)  # the split is checkpointed into the shared work folder
     target = target or job_dir(spark, "per_user_holdout")
     split = per_user_holdout(read_ratings(spark, data_dir), "user_id",
                              ["rated_at", "movie_id", "rating"], start, stop, cap)
