@@ -14,7 +14,7 @@ from lakeworks.plans.taxi import read_trips
 from lakeworks.session import job_dir
 from lakeworks.sources.tables import (LOG_LINE_SCHEMA, TRIP_COLUMNS, TRIP_MESSAGE_SCHEMA,
                                       TRIP_SCHEMA, read_table)
-from lakeworks.streaming.marts import (decode_trip_messages, rank_by_hits, sliding_counts,
+from lakeworks.streaming.marts import (HITS_ORDER, decode_trip_messages, sliding_counts,
                                        stream_payment_mart)
 from lakeworks.streaming.sinks import (archive_batches, publish_snapshots, read_archive,
                                        read_latest_snapshot)
@@ -77,8 +77,9 @@ def run_weekly_payment_mart_stream(spark: SparkSession, data_dir: str, work: str
     messages = stream_table(spark, data_dir, "trip_messages", TRIP_MESSAGE_SCHEMA,
                             max_files_per_trigger)
     mart = stream_payment_mart(messages, payment_dimension(spark))
+    # one row per payment name and week: a snapshot is always small
     query = publish_snapshots(mart, f"{work}/snapshots", f"{work}/checkpoint", "complete", RUN_ONCE,
-                              None)
+                              None, single_file=True)
     query.awaitTermination()
     return read_latest_snapshot(spark, f"{work}/snapshots", PAYMENT_MART_SCHEMA)
 
@@ -104,9 +105,10 @@ def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None =
     complete result ranked by hits each trigger; returns the last one."""
     work = work or job_dir(spark, "top_urls")
     lines = stream_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA, 1)
-    ranked = rank_by_hits(sliding_counts(lines, "line", size, slide))
-    publish_snapshots(ranked, f"{work}/snapshots", f"{work}/checkpoint", "complete",
-                      RUN_ONCE).awaitTermination()
+    counts = sliding_counts(lines, "line", size, slide)
+    # each trigger publishes the complete result ranked by hits
+    publish_snapshots(counts, f"{work}/snapshots", f"{work}/checkpoint", "complete",
+                      RUN_ONCE, order_by=HITS_ORDER).awaitTermination()
     return read_latest_snapshot(spark, f"{work}/snapshots", URL_COUNTS_SCHEMA)
 
 

@@ -22,15 +22,31 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict,
 
 
 def publish_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "complete",
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, name: str | None = None,
+                      single_file: bool = False, order_by: list | None = None) -> StreamingQuery:
     """Publish the whole current result each trigger as JSON lines under
     ``path/batch=<id>``.  A replayed batch id overwrites its own snapshot, so
-    a restart from the checkpoint never leaves a partial or doubled one.  The
-    result is small by construction (one row per group), so each snapshot is
-    one file in the result's order."""
+    a restart from the checkpoint never leaves a partial or doubled one.
+
+    A sorted result is written by all tasks in parallel; its part files, read
+    in name order, keep the sort.  ``single_file`` writes one file instead,
+    only for results that stay small (one row per fixed group).
+
+    With ``order_by`` each micro-batch result is persisted once and then
+    sorted, so sampling the sort keys does not run the stateful part of the
+    batch a second time."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_json(F.struct(*batch.columns)).alias("value")).coalesce(1)
-              .write.mode("overwrite").text(f"{path}/batch={batch_id:010d}"))
+        if order_by:
+            batch = batch.persist()
+        try:
+            ordered = batch.orderBy(*order_by) if order_by else batch
+            out = ordered.select(F.to_json(F.struct(*batch.columns)).alias("value"))
+            if single_file:
+                out = out.coalesce(1)
+            out.write.mode("overwrite").text(f"{path}/batch={batch_id:010d}")
+        finally:
+            if order_by:
+                batch.unpersist()
 
     return _start(df, mode, checkpoint, trigger or {"processingTime": "10 seconds"}, write, name)
 
