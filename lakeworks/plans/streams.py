@@ -14,7 +14,7 @@ from lakeworks.plans.taxi import read_trips
 from lakeworks.session import job_dir
 from lakeworks.sources.tables import (LOG_LINE_SCHEMA, TRIP_COLUMNS, TRIP_MESSAGE_SCHEMA,
                                       TRIP_SCHEMA, read_table)
-from lakeworks.streaming.marts import (HITS_ORDER, decode_trip_messages, sliding_counts,
+from lakeworks.streaming.marts import (decode_trip_messages, hits_order, sliding_counts,
                                        stream_payment_mart)
 from lakeworks.streaming.sinks import (archive_batches, publish_snapshots, read_archive,
                                        read_latest_snapshot)
@@ -108,7 +108,7 @@ def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None =
     counts = sliding_counts(lines, "line", size, slide)
     # each trigger publishes the complete result ranked by hits
     publish_snapshots(counts, f"{work}/snapshots", f"{work}/checkpoint", "complete",
-                      RUN_ONCE, order_by=HITS_ORDER).awaitTermination()
+                      RUN_ONCE, order_by=hits_order()).awaitTermination()
     return read_latest_snapshot(spark, f"{work}/snapshots", URL_COUNTS_SCHEMA)
 
 

@@ -49,9 +49,11 @@ def sliding_counts(lines: DataFrame, line_col: str = "line", size: str = "30 sec
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "endpoint", "hits")
 
 
-HITS_ORDER = [F.desc("hits"), F.asc("window_start"), F.asc("endpoint")]
+def hits_order() -> list:
+    """Hits descending, then window start and endpoint."""
+    return [F.desc("hits"), F.asc("window_start"), F.asc("endpoint")]
 
 
 def rank_by_hits(counts: DataFrame) -> DataFrame:
     """Sort the whole result by hits, descending (legal in complete mode)."""
-    return counts.orderBy(*HITS_ORDER)
+    return counts.orderBy(*hits_order())
