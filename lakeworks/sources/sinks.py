@@ -105,5 +105,12 @@ def refresh_mart(spark: SparkSession, build: Callable[[DataFrame], DataFrame],
     stored_cols = spark.table(table).columns
     (fresh.select(*stored_cols).repartition(spark.sparkContext.defaultParallelism, date_col)
           .write.mode("overwrite").options(**mode_opts).insertInto(table))
+    if dates is not None:
+        # A refreshed date that no longer yields any row must lose its old
+        # rows too; the dates are the caller's short list, not data.
+        present = {r[0] for r in fresh.select(date_col).distinct().collect()}
+        for d in dates:
+            if d not in present:
+                spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({date_col} = DATE'{d}')")
     spark.catalog.refreshTable(table)
     return spark.table(table)

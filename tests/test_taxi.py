@@ -83,3 +83,21 @@ def test_mean_rounds_half_away_from_zero(spark):
 def test_tips_by_pickup_zone_matches_sql(spark, sf001):
     got = taxi.run_tips_by_pickup_zone(spark, sf001).collect()
     rows_equal(got, duck(taxi.TIPS_BY_PICKUP_ZONE_SQL, sf001, ["taxi_trips"]))
+
+
+def test_refresh_drops_a_date_left_without_valid_trips(spark, scratch):
+    # made-up trips: the second load of 2020-01-02 only has an unknown payment code
+    from lakeworks.sources.sinks import refresh_mart
+    schema = ("vendor_id string, tpep_pickup_datetime timestamp_ntz, payment_type int, "
+              "passenger_count int, tip_amount double, total_amount double")
+    first = spark.createDataFrame([("1", dt.datetime(2020, 1, 1, 9), 1, 1, 1.0, 5.0),
+                                   ("1", dt.datetime(2020, 1, 2, 9), 2, 1, 2.0, 5.0)], schema)
+    again = spark.createDataFrame([("1", dt.datetime(2020, 1, 1, 9), 1, 1, 1.0, 5.0),
+                                   ("1", dt.datetime(2020, 1, 2, 9), 9, 1, 2.0, 5.0)], schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS marts LOCATION '{scratch}/db'")
+    table = "marts.refresh_case"
+    taxi.store_daily_tips_mart(spark, first, table, f"{scratch}/mart")
+    refresh_mart(spark, lambda f: daily_tips_mart(f, payment_dimension(spark)), again, table,
+                 "pickup_date", F.to_date("tpep_pickup_datetime"), [dt.date(2020, 1, 2)])
+    got = sorted(str(r.pickup_date) for r in spark.table(table).collect())
+    assert got == ["2020-01-01"]
