@@ -63,11 +63,17 @@ def archive_batches(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
                     name: str | None = None) -> StreamingQuery:
     """Append each micro-batch as JSON files under ``path/batch_id=<id>``; a
     replayed batch replaces its own folder, so every row lands exactly once."""
+    return _start(df, "append", checkpoint, trigger or {"processingTime": "10 seconds"},
+                  archive_writer(path), name)
+
+
+def archive_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """The per-batch writer of :func:`archive_batches`: JSON files under
+    ``path/batch_id=<id>``, overwriting that batch's own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").json(f"{path}/batch_id={batch_id:010d}")
 
-    return _start(df, "append", checkpoint, trigger or {"processingTime": "10 seconds"}, write,
-                  name)
+    return write
 
 
 def read_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

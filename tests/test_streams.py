@@ -124,3 +124,46 @@ def test_reference_sql(spark, sf001):
     valid, _ = decode_trip_messages(streams.read_messages(spark, sf001))
     rows_equal(weekly_payment_mart(valid, payment_dimension(spark)).collect(),
                duck(streams.WEEKLY_PAYMENT_MART_STREAM_SQL, sf001, ["trip_messages"]))
+
+
+def test_stream_over_several_files_and_restart(spark, sf001, scratch):
+    from lakeworks.streaming.sinks import (archive_writer, publish_snapshots, read_archive,
+                                           read_latest_snapshot)
+    from lakeworks.streaming.sources import stream_message_files
+    from lakeworks.streaming.marts import stream_payment_mart
+    msgs = streams.read_messages(spark, sf001)
+    topic = f"{scratch}/topic"
+    parts = [msgs.where(F.col("msg_offset") % 4 == i) for i in range(4)]
+    for i, part in enumerate(parts[:3]):
+        part.coalesce(1).write.mode("append").parquet(topic)
+    work = f"{scratch}/live"
+
+    def run():
+        stream = stream_message_files(spark, topic, max_files_per_trigger=1)
+        mart = stream_payment_mart(stream, payment_dimension(spark))
+        q = publish_snapshots(mart, f"{work}/snap", f"{work}/ckpt", "complete", {"availableNow": True},
+                              single_file=True)
+        q.awaitTermination()
+        return q
+
+    q = run()
+    assert q.lastProgress is not None
+    first_three = msgs.where(F.col("msg_offset") % 4 < 3)
+    valid, _ = decode_trip_messages(first_three)
+    rows_equal(read_latest_snapshot(spark, f"{work}/snap", streams.PAYMENT_MART_SCHEMA).collect(),
+               weekly_payment_mart(valid, payment_dimension(spark)).collect())
+    batches = spark.read.text(f"{work}/snap").select("batch").distinct().count()
+    assert batches >= 3
+    parts[3].coalesce(1).write.mode("append").parquet(topic)
+    run()
+    valid_all, _ = decode_trip_messages(msgs)
+    rows_equal(read_latest_snapshot(spark, f"{work}/snap", streams.PAYMENT_MART_SCHEMA).collect(),
+               weekly_payment_mart(valid_all, payment_dimension(spark)).collect())
+    # a replayed archive batch replaces its own output instead of adding to it
+    arch = f"{scratch}/arch"
+    write = archive_writer(arch)
+    batch = valid_all.orderBy("msg_partition", "msg_offset").limit(5)
+    write(batch, 0)
+    write(batch, 0)
+    write(valid_all.orderBy("msg_partition", "msg_offset").offset(5).limit(3), 1)
+    assert read_archive(spark, arch, streams.DECODED_SCHEMA).count() == 8
