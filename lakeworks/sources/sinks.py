@@ -97,14 +97,22 @@ def refresh_mart(spark: SparkSession, build: Callable[[DataFrame], DataFrame],
     is rebuilt.  Rewriting the same dates again gives the same table."""
     if dates is None:
         fresh = build(facts)
-        mode_opts = {"partitionOverwriteMode": "static"}
+        mode = "static"
     else:
         wanted = [F.lit(d).cast("date") for d in dates]
         fresh = build(facts.where(fact_date.isin(*wanted)))
-        mode_opts = {"partitionOverwriteMode": "dynamic"}
+        mode = "dynamic"
     stored_cols = spark.table(table).columns
-    (fresh.select(*stored_cols).repartition(spark.sparkContext.defaultParallelism, date_col)
-          .write.mode("overwrite").options(**mode_opts).insertInto(table))
+    # insertInto takes the overwrite mode from the session, not from writer
+    # options, so the mode is set for this one write and then restored.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        (fresh.select(*stored_cols).repartition(spark.sparkContext.defaultParallelism, date_col)
+              .write.mode("overwrite").insertInto(table))
+    finally:
+        spark.conf.set(key, previous)
     if dates is not None:
         # A refreshed date that no longer yields any row must lose its old
         # rows too; the dates are the caller's short list, not data.

@@ -26,7 +26,13 @@ def test_daily_tips_mart_plans_broadcast_join(spark, sf001):
 
 
 def test_refresh_equals_full_build_and_is_idempotent(spark, sf001):
-    refreshed = taxi.run_refresh_daily_tips_mart(spark, sf001).collect()
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")  # Spark's default, which a caller's session may keep
+    try:
+        refreshed = taxi.run_refresh_daily_tips_mart(spark, sf001).collect()
+    finally:
+        spark.conf.set(key, previous)
     rows_equal(refreshed, duck(taxi.DAILY_TIPS_MART_SQL, sf001, ["taxi_trips"]))
 
 
