@@ -30,9 +30,10 @@ cats AS (
   FROM (SELECT DISTINCT product FROM kept WHERE product IS NOT NULL) p),
 clean AS (
   SELECT k.ts, k.customer_id, k.order_id, k.product, k.quantity, k.price,
-         k.quantity * k.price AS revenue, CAST(k.ts AS DATE) AS dt, year(k.ts) AS year,
-         month(k.ts) AS month, weekofyear(k.ts) AS week, isodow(k.ts) AS weekday,
-         hour(k.ts) AS hour, CASE WHEN isodow(k.ts) > 5 THEN 1 ELSE 0 END AS weekend,
+         k.quantity * k.price AS revenue, CAST(k.ts AS DATE) AS dt, CAST(year(k.ts) AS INTEGER) AS year,
+         CAST(month(k.ts) AS INTEGER) AS month, CAST(weekofyear(k.ts) AS INTEGER) AS week,
+         CAST(isodow(k.ts) AS INTEGER) AS weekday, CAST(hour(k.ts) AS INTEGER) AS hour,
+         CASE WHEN isodow(k.ts) > 5 THEN 1 ELSE 0 END AS weekend,
          CASE WHEN month(k.ts) BETWEEN 3 AND 5 THEN 'весна' WHEN month(k.ts) BETWEEN 6 AND 8 THEN 'лето'
               WHEN month(k.ts) BETWEEN 9 AND 11 THEN 'осень' ELSE 'зима' END AS season,
          c.category
