@@ -167,3 +167,19 @@ def test_stream_over_several_files_and_restart(spark, sf001, scratch):
     write(batch, 0)
     write(valid_all.orderBy("msg_partition", "msg_offset").offset(5).limit(3), 1)
     assert read_archive(spark, arch, streams.DECODED_SCHEMA).count() == 8
+
+
+def test_sliding_counts_with_watermark_emit_final_windows(spark, sf001, scratch):
+    from lakeworks.sources.tables import LOG_LINE_SCHEMA
+    from lakeworks.streaming.sources import stream_table
+    lines = stream_table(spark, sf001, "log_lines", LOG_LINE_SCHEMA, 1)
+    counts = sliding_counts(lines, watermark="1 hour")
+    q = (counts.writeStream.outputMode("append").format("parquet")
+         .option("path", f"{scratch}/final").option("checkpointLocation", f"{scratch}/ckpt")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    emitted = {(r.window_start, r.endpoint): r.hits for r in spark.read.parquet(f"{scratch}/final").collect()}
+    batch = {(r.window_start, r.endpoint): r.hits
+             for r in sliding_counts(spark.read.parquet(f"{sf001}/log_lines.parquet")).collect()}
+    # closed windows are final; rows later than the watermark may be missing
+    assert emitted and all(k in batch and v <= batch[k] for k, v in emitted.items())
