@@ -4,7 +4,7 @@ comma-separated staging files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import job_dir
@@ -25,8 +25,11 @@ def load_rate_files(files: DataFrame, target: str) -> None:
     docs = parse_rate_documents(files, keep=["file_name", "fetched_at"])
     docs = docs.withColumn("_dt", F.try_to_date(F.col("date_text"), "dd.MM.yyyy")) \
                .where(F.col("_dt").isNotNull())
-    newest = Window.partitionBy("_dt").orderBy(F.desc("fetched_at"), F.desc("file_name"))
-    last = docs.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1)
+    # the last file of each date: a per-date aggregate over (fetched_at,
+    # file_name), then a semi-join keeps that file's document
+    newest = docs.groupBy("_dt").agg(F.max(F.struct("fetched_at", "file_name")).alias("_last"))
+    newest = newest.select("_dt", F.col("_last.file_name").alias("file_name"))
+    last = docs.join(newest, ["_dt", "file_name"], "left_semi")
     has_rows = F.coalesce(F.size("valutes"), F.lit(0)) > 0
     rows = rate_rows(last.where(has_rows), keep=[]).select(*RATE_COLUMNS)
     markers = last.where(~has_rows).select(
