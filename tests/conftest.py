@@ -22,7 +22,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "lakeworks-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakeworks-wh-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakeworks-test-"))
     session.sparkContext.setLogLevel("ERROR")
