@@ -4,8 +4,6 @@ whole pipeline (indexers included) and score every session with it."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +12,8 @@ from lakeworks.operators.metrics import multiclass_metrics
 from lakeworks.operators.models import (classifier_pipeline, grid, params_json,
                                         tune_cv, weighted_f1)
 from lakeworks.operators.splits import random_split
-from lakeworks.session import job_dir, path_exists, work_root
+from lakeworks.session import (code_fingerprint, input_fingerprint, job_dir, path_exists,
+                               table_path, work_root)
 from lakeworks.sources.tables import read_table
 
 LABEL = "is_bot"
@@ -35,8 +34,9 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bot_model_path(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/lakeworks/models/bot_pipeline-{digest}"
+    """Pipeline folder keyed by the input files and the code that fits it."""
+    key = f"{input_fingerprint(spark, [table_path(data_dir, 'web_sessions')])}-{code_fingerprint()}"
+    return f"{work_root(spark)}/lakeworks/models/bot_pipeline-{key}"
 
 
 def select_bot_model(spark: SparkSession, sessions: DataFrame, save_to: str,

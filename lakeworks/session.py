@@ -118,11 +118,28 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def code_fingerprint() -> str:
+    """A short digest of this package's source, so derived tables written by
+    another version of the code are never reused."""
+    import hashlib
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    h.update(f.encode() + fh.read())
+    return h.hexdigest()[:8]
+
+
 def stored_table(spark: SparkSession, name: str, inputs: list[str], build) -> "DataFrame":
     """Read the derived table ``name`` built from ``inputs``, building and
-    writing it first when no table exists for the current inputs.  Later
-    jobs then read a compact table instead of recomputing the derivation."""
-    path = f"{work_root(spark)}/lakeworks/tables/{name}-{input_fingerprint(spark, inputs)}"
+    writing it first when no table exists for the current inputs and code.
+    Later jobs then read a compact table instead of recomputing the
+    derivation."""
+    key = f"{input_fingerprint(spark, inputs)}-{code_fingerprint()}"
+    path = f"{work_root(spark)}/lakeworks/tables/{name}-{key}"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
