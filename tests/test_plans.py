@@ -40,3 +40,10 @@ def test_no_python_rows_or_cartesian_products(spark, sf001):
                evaluation.run_binary_metrics(spark, sf001), retail.run_category_mix(spark, sf001)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark, sf001):
+    from lakeworks.plans import movies
+    for df in (retail.run_top_products_per_category(spark, sf001),
+               movies.run_similar_movies_all(spark, sf001)):
+        assert "WindowGroupLimit" in _plan(df)
