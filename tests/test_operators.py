@@ -74,3 +74,14 @@ def test_growth_does_not_skip_gaps_and_top_n_ties(spark):
     df = spark.createDataFrame([("x", "a", 1.0), ("x", "b", 1.0), ("x", "c", 0.5)], "g string, p string, v double")
     top = top_n_per_group(df, ["g"], [F.desc("v"), F.asc("p")], 2).collect()
     assert [r.p for r in sorted(top, key=lambda r: r["rank"])] == ["a", "b"]
+
+
+def test_holdout_cap_keeps_first_test_rows_overall(spark):
+    from lakeworks.operators.splits import per_user_holdout
+    # made-up ratings: three users with four ratings each
+    rows = [(u, m, 3, 100 + m) for u in (1, 2, 3) for m in range(4)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rated_at long")
+    out = per_user_holdout(df, "user_id", ["rated_at", "movie_id"], 1, 2, cap=3).collect()
+    assert len(out) == 12
+    test = sorted((r.user_id, r.position) for r in out if r.split == "test")
+    assert test == [(1, 1), (1, 2), (2, 1)]
