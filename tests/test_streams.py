@@ -183,3 +183,19 @@ def test_sliding_counts_with_watermark_emit_final_windows(spark, sf001, scratch)
              for r in sliding_counts(spark.read.parquet(f"{sf001}/log_lines.parquet")).collect()}
     # closed windows are final; rows later than the watermark may be missing
     assert emitted and all(k in batch and v <= batch[k] for k, v in emitted.items())
+
+
+def test_preview_stream_shows_the_current_result(spark, sf001):
+    from lakeworks.sources.tables import TRIP_MESSAGE_SCHEMA
+    from lakeworks.streaming.sinks import preview_stream
+    from lakeworks.streaming.sources import stream_table
+    msgs = stream_table(spark, sf001, "trip_messages", TRIP_MESSAGE_SCHEMA, 1)
+    q = preview_stream(msgs.groupBy("msg_partition").count(), "message_counts_preview")
+    try:
+        q.processAllAvailable()
+        got = {r.msg_partition: r["count"] for r in spark.table("message_counts_preview").collect()}
+    finally:
+        q.stop()
+    direct = {r.msg_partition: r["count"] for r in
+              streams.read_messages(spark, sf001).groupBy("msg_partition").count().collect()}
+    assert got == direct
