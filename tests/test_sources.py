@@ -93,3 +93,29 @@ def test_cast_join_threshold_profile(spark):
     assert [r[0] for r in p.select(apply_threshold("probability")).collect()] == [1, 0]
     prof = {r.column_name: r for r in column_profile(df, exact=False).collect()}
     assert prof["a"].non_null == 2 and prof["b"].distinct_values == 1
+
+
+def test_small_helpers(spark, scratch):
+    from pyspark.sql import functions as F
+    from lakeworks.functions.numeric import safe_ratio
+    from lakeworks.operators.relational import attach_group_stat, attach_names, distinct_values
+    from lakeworks.sources.sinks import write_delimited
+    from lakeworks.streaming.sources import stream_text
+    df = spark.createDataFrame([(1, 2.0, 4.0), (1, 1.0, 0.0), (2, 3.0, None)], "k int, a double, b double")
+    got = [r[0] for r in df.select(safe_ratio("a", "b", default=-1.0, scale=2)).collect()]
+    assert got == [0.5, -1.0, -1.0]
+    with_max = attach_group_stat(df, ["k"], [F.max("a").alias("max_a")])
+    assert sorted((r.k, r.max_a) for r in with_max.collect()) == [(1, 2.0), (1, 2.0), (2, 3.0)]
+    names = spark.createDataFrame([(1, "one")], "k int, title string")
+    assert sorted((r.k, r.title) for r in attach_names(distinct_values(df, ["k"]), names, "k").collect()) \
+        == [(1, "one"), (2, None)]
+    write_delimited(df, f"{scratch}/csv", sep=";", header=True)
+    back = spark.read.option("header", True).option("sep", ";").csv(f"{scratch}/csv")
+    assert back.count() == 3 and back.columns == ["k", "a", "b"]
+    os.makedirs(f"{scratch}/watched")
+    _write(f"{scratch}/watched/1.log", "a\nb\n")
+    _write(f"{scratch}/watched/2.log", "c\n")
+    q = (stream_text(spark, f"{scratch}/watched", 1).writeStream.format("memory")
+         .queryName("watched_lines").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r.value for r in spark.table("watched_lines").collect()) == ["a", "b", "c"]
