@@ -13,11 +13,16 @@ from pyspark.sql import types as T
 from lakeworks.session import ship_package
 
 
+#: Degrees of freedom from which Student's t is the normal distribution to
+#: seven digits.
+NORMAL_ABOVE = 1e7
+
+
 def normal_two_sided_p(z: float) -> float:
-    """2 x (1 - Phi(|z|)), capped at 1."""
+    """2 x (1 - Phi(z)), capped at 1 for a z at or below 0."""
     if z is None or math.isnan(z):
         return float("nan")
-    return min(1.0, math.erfc(abs(z) / math.sqrt(2.0)))
+    return min(1.0, math.erfc(z / math.sqrt(2.0)))
 
 
 def _betacf(a: float, b: float, x: float) -> float:
@@ -43,8 +48,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge for a={a}, b={b}, x={x}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -66,6 +71,8 @@ def student_t_two_sided_p(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
+    if df > NORMAL_ABOVE:
+        return normal_two_sided_p(abs(t))
     return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
 
 

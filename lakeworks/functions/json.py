@@ -30,7 +30,9 @@ def decode_json(df: DataFrame, value_col: str, schema: T.StructType,
                        F.from_json(text, text_schema,
                                    {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
                        .alias("_m"))
-    ok = F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull() & \
+    # as the only entry of a list, so that nothing may follow the object
+    alone = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), f"array<struct<`{schema[0].name}`:string>>")
+    ok = (F.size(alone) == 1) & F.trim(F.col("_text")).endswith("}") & F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull() & \
         F.trim(F.col("_text")).startswith("{")
     typed = {}
     for f in schema.fields:

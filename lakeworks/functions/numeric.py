@@ -25,9 +25,9 @@ def round_ratio_half_away(num: str | Column, den: str | Column, scale: int = 2,
     ``num`` and ``den`` are integral (for example a sum of cents and a count);
     the result is a ``decimal(precision, scale)``.  Null when ``den`` is 0."""
     n, d = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
-    mag = F.abs(n) * (10 ** scale) * 2 + d
-    units = F.floor(mag / (d * 2)) * F.signum(n)
-    return F.when(d != 0, (units / (10 ** scale)).cast(f"decimal({precision},{scale})"))
+    units = F.call_function("div", F.abs(n) * (10 ** scale) * 2 + d, F.nullif(d * 2, F.lit(0)))
+    signed = F.when(n < 0, -units).otherwise(units).cast("decimal(38,0)")
+    return (signed / (10 ** scale)).cast(f"decimal({precision},{scale})")
 
 
 def mean_of_cents(cents_sum: str | Column, count: str | Column, cents_scale: int = 2,

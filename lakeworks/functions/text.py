@@ -22,28 +22,10 @@ def normalize_text(c: str | Column, fold_yo: bool = True, strip: str = "(),") ->
     return out
 
 
-def first_match_category(text: str | Column, rules: list[tuple[str, str]],
-                         default: str | None) -> Column:
-    """The category of the first rule, in list order, whose keyword is a
-    substring of ``text``; ``default`` when none matches; null for null text.
-
-    ``rules`` is a short ordered list of (keyword, category) pairs; the
-    expression is a CASE chain evaluated inside generated code."""
-    t = _col(text)
-    out = None
-    for keyword, category in rules:
-        cond = F.contains(t, F.lit(keyword))
-        out = F.when(cond, F.lit(category)) if out is None else out.when(cond, F.lit(category))
-    fallback = F.lit(default).cast("string")
-    if out is None:
-        return F.when(t.isNotNull(), fallback)
-    return F.when(t.isNotNull(), out.otherwise(fallback))
-
-
 def keyword_matches(texts: DataFrame, text_col: str, rules: DataFrame,
                     keyword_col: str = "keyword", gram: int = 3) -> DataFrame:
     """All (text, rule) pairs where the rule's keyword is a substring of the
-    text, for rule tables too large to inline.
+    text.
 
     Each keyword is keyed by its first ``gram`` characters (the whole keyword
     when shorter) and each text is exploded into its substrings of length 1 to

@@ -84,12 +84,12 @@ def weekly_payment_mart(trips: DataFrame, payments: DataFrame,
                         ts_col: str = "tpep_pickup_datetime") -> DataFrame:
     """Per payment name and ISO week number (years merged): mean total
     amount and the tip ratio sum(tip) / sum(total), null when the total sum
-    is 0.  Aggregates on the code first and joins the names afterwards, so
+    is 0 (summed as exact decimals).  Aggregates on the code first and joins the names afterwards, so
     the join touches one row per group instead of one per trip."""
     agg = trips.groupBy("payment_type", F.weekofyear(ts_col).alias("week")).agg(
         F.avg("total_amount").alias("avg_total_amount"),
-        F.sum("tip_amount").alias("_tip"),
-        F.sum("total_amount").alias("_total"))
+        F.sum(to_cents("tip_amount", 4)).alias("_tip"),
+        F.sum(to_cents("total_amount", 4)).alias("_total"))
     named = agg.join(F.broadcast(payments), agg["payment_type"] == payments["id"])
     return named.select(
         F.col("week").cast("int"), F.col("name"),

@@ -7,21 +7,27 @@ PR area are sums over those rows; no global window or collect is needed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.ranking import running_totals
 
 
-def classification_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Per class: support, predicted, correct, precision (0 when nothing is
+def classification_report(df: DataFrame, label: str, prediction: str,
+                          classes: Sequence[int] = (0, 1)) -> DataFrame:
+    """Per class, those of ``classes`` always included: support, predicted, correct, precision (0 when nothing is
     predicted), recall (null without support) and F1 (0 when P + R = 0).
     One pass: each row contributes to its label's and its prediction's class."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     rows = df.select(F.inline(F.array(
         F.struct(y.alias("c"), F.lit(1).alias("s"), F.lit(0).alias("p"), (y == p).cast("int").alias("k")),
         F.struct(p.alias("c"), F.lit(0).alias("s"), F.lit(1).alias("p"), F.lit(0).alias("k")))))
-    rep = rows.where(F.col("c").isNotNull()).groupBy("c").agg(
+    every = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(float(c)).alias("c"), F.lit(0).alias("s"), F.lit(0).alias("p"), F.lit(0).alias("k"))
+        for c in classes])))
+    rep = rows.unionByName(every).where(F.col("c").isNotNull()).groupBy("c").agg(
         F.sum("s").cast("bigint").alias("support"), F.sum("p").cast("bigint").alias("predicted"),
         F.sum("k").cast("bigint").alias("correct"))
     precision = F.coalesce(F.try_divide(F.col("correct"), F.col("predicted")), F.lit(0.0))

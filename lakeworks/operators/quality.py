@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REPORT_COLUMNS = ["entity", "instance", "name", "value"]
 
@@ -78,4 +79,5 @@ def dq_history(spark: SparkSession, report: DataFrame, path: str, run_id: str) -
     id.  Writing the same run id again replaces only that run's rows."""
     (report.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
-    return spark.read.parquet(path).select("run_id", *REPORT_COLUMNS)
+    schema = T.StructType([*report.select(*REPORT_COLUMNS).schema.fields, T.StructField("run_id", T.StringType())])
+    return spark.read.schema(schema).parquet(path).select("run_id", *REPORT_COLUMNS)

@@ -2,114 +2,57 @@
 without funnelling all rows through one task.
 
 An unpartitioned ``Window.orderBy`` moves every row into a single partition.
-Here a bounded sample of the sort keys (about 20 per bucket, as Spark's own
-range partitioner takes) fixes bucket boundaries once, on the driver; each
-row's bucket is then a deterministic expression of its key, so every branch
-of the plan (and any recomputation after a lost executor) sees the same
-buckets.  Per-bucket totals form a table of at most buckets x groups rows;
-their prefix sums are the bucket offsets, and a window inside each bucket
-finishes the running total.  Work per task stays near rows / buckets."""
+Here Spark's range partitioner spreads the rows in order, rows that tie
+included, and each row's partition number is stored with it once in the shared
+work folder, so every later step (and any recomputation after a lost executor)
+sees the same ranges.  Totals per range form a table of at most ranges x groups
+rows; their prefix sums are the offsets, and a window inside each range finishes
+the running total."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_BUCKET = "_rt_bucket"
-_SAMPLES_PER_BUCKET = 20
+from lakeworks.session import job_dir
 
-
-def _directions(order_cols: Sequence[str], ascending: bool | Sequence[bool]) -> list[bool]:
-    if isinstance(ascending, bool):
-        return [ascending] * len(order_cols)
-    return list(ascending)
-
-
-def _sort_key(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-              asc: Sequence[bool]) -> Column:
-    """A struct that sorts ascending exactly like the requested order: nulls
-    first for ascending columns, last for descending ones (descending
-    columns must be numeric and are negated)."""
-    fields = []
-    for i, c in enumerate(group_cols):
-        fields += [F.col(c).isNotNull().alias(f"g{i}n"), F.col(c).alias(f"g{i}")]
-    for i, (c, a) in enumerate(zip(order_cols, asc)):
-        if a:
-            fields += [F.col(c).isNotNull().alias(f"o{i}n"), F.col(c).alias(f"o{i}")]
-        else:
-            if not isinstance(df.schema[c].dataType, T.NumericType):
-                raise ValueError(f"descending order needs a numeric column, got {c}")
-            fields += [F.col(c).isNull().alias(f"o{i}n"), (-F.col(c)).alias(f"o{i}")]
-    return F.struct(*fields)
-
-
-def _boundaries(df: DataFrame, key: Column, buckets: int, seed: int = 17) -> list:
-    """Up to buckets - 1 ascending boundary keys from a bounded sample."""
-    keyed = df.select(key.alias("_k"))
-    n = keyed.count()
-    if n == 0 or buckets <= 1:
-        return []
-    want = buckets * _SAMPLES_PER_BUCKET
-    sample = keyed if n <= want else keyed.sample(False, min(1.0, 2.0 * want / n), seed)
-    keys = [r["_k"] for r in sample.orderBy("_k").limit(2 * want).collect()]
-    step = max(1, len(keys) // buckets)
-    picked = [keys[i] for i in range(step, len(keys), step)][: buckets - 1]
-    out = []
-    for k in picked:
-        if not out or k != out[-1]:
-            out.append(k)
-    return out
-
-
-def _bucket_of(key: Column, bounds: list, key_type: T.StructType) -> Column:
-    """Number of boundaries at or below ``key``: the key's bucket."""
-    if not bounds:
-        return F.lit(0)
-    terms = [F.when(key >= _literal(b, key_type), 1).otherwise(0) for b in bounds]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def _literal(row, key_type: T.StructType) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in key_type.fields])
+_RANGE, _TIE = "_rt_range", "_rt_tie"
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                    group_cols: Sequence[str] = (), ascending: bool | Sequence[bool] = True,
                    prefix: str = "cum_", buckets: int | None = None) -> DataFrame:
     """Add ``<prefix><v>``: the inclusive running sum of each ``v`` in
-    ``value_cols`` over rows ordered by ``order_cols`` (within ``group_cols``).
+    ``value_cols`` over rows ordered by ``order_cols`` (within ``group_cols``),
+    nulls first where ascending and last where descending.
 
     Rows that tie on the whole key get an arbitrary relative order; callers
     that need tie-aware results aggregate ties into one row first."""
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
-    asc = _directions(order_cols, ascending)
-    key = _sort_key(df, group_cols, order_cols, asc)
-    key_type = df.select(key.alias("_k")).schema["_k"].dataType
-    bounds = _boundaries(df, key, n)
-    bucketed = df.withColumn(_BUCKET, _bucket_of(key, bounds, key_type))
-    totals = bucketed.groupBy(_BUCKET, *group_cols).agg(*[F.sum(v).alias(v) for v in value_cols])
-    before = (Window.partitionBy(*group_cols).orderBy(_BUCKET)
+    asc = [ascending] * len(order_cols) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in zip(order_cols, asc)]
+    spread = df.withColumn(_TIE, F.rand(17)).repartitionByRange(ranges, *group_cols, *order, _TIE) \
+        .withColumn(_RANGE, F.spark_partition_id())
+    path = job_dir(spark, "ranges")
+    spread.write.parquet(path)
+    ranged = spark.read.schema(spread.schema).parquet(path)
+    totals = ranged.groupBy(_RANGE, *group_cols).agg(*[F.sum(v).alias(v) for v in value_cols])
+    before = (Window.partitionBy(*group_cols).orderBy(_RANGE)
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        _BUCKET, *group_cols,
-        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
-    order_sort = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last()
-                  for c, a in zip(order_cols, asc)]
-    inside = (Window.partitionBy(_BUCKET, *group_cols).orderBy(*order_sort)
+        F.col(_RANGE).alias("_off_range"), *[F.col(c).alias(f"_off_{c}") for c in group_cols],
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_sum_{v}") for v in value_cols])
+    inside = (Window.partitionBy(_RANGE, *group_cols).orderBy(*order, _TIE)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = bucketed.join(offsets, [_BUCKET, *group_cols], "left")
-    return joined.select(
-        *[c for c in df.columns],
-        *[(F.sum(v).over(inside) + F.col(f"_off_{v}")).alias(f"{prefix}{v}")
-          for v in value_cols])
+    same = F.col(_RANGE) == F.col("_off_range")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_off_{c}"))
+    return ranged.join(offsets, same, "left").select(
+        *df.columns, *[(F.sum(v).over(inside) + F.col(f"_sum_{v}")).alias(f"{prefix}{v}") for v in value_cols])
 
 
 def row_positions(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),

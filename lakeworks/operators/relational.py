@@ -169,23 +169,17 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-# Dimensions up to this many rows are broadcast by join_dimension.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def literal_dimension(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small dimension table built from literal rows."""
     return spark.createDataFrame(list(rows), schema)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                   how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join facts to a dimension.  The dimension is broadcast only after its
-    row count is checked against ``row_limit``; a larger one is joined with
-    a shuffle (adaptive execution may still broadcast it once measured).
-    With an inner join, facts with a null or unknown key drop out."""
-    small = dim.limit(row_limit + 1).count() <= row_limit
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
+                   how: str = "inner") -> DataFrame:
+    """Join facts to a dimension.  Spark broadcasts the dimension if its size
+    in bytes, known or measured while running, allows it.  With an inner join,
+    facts with a null or unknown key drop out."""
+    return fact.join(dim, on, how)
 
 
 def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:

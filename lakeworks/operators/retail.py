@@ -11,14 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.calendar import calendar_features, parse_timestamp, season
-from lakeworks.functions.text import first_match_category, keyword_matches, normalize_text
+from lakeworks.functions.text import keyword_matches, normalize_text
 from lakeworks.operators.relational import (drop_groups_over_limit, groups_over_limit,
                                             keep_latest, trim_outliers)
 
-# Rule tables up to this many rows are compiled into one CASE expression;
-# larger ones are matched with a keyed join.
-INLINE_RULE_LIMIT = 2000
-
 CLEAN_COLUMNS = ["ts", "customer_id", "order_id", "product", "quantity", "price", "revenue",
                  "dt", "year", "month", "week", "weekday", "hour", "weekend", "season", "category"]
 
@@ -36,46 +32,25 @@ def default_category(rules: DataFrame) -> DataFrame:
                      .alias("default_category"))
 
 
-def _inline_rules(rules: DataFrame) -> tuple[list[tuple[str, str]], str | None] | None:
-    """The rules as an ordered list when the table is small enough to
-    compile into an expression, else None."""
-    prepared = prepared_rules(rules)
-    if prepared.limit(INLINE_RULE_LIMIT + 1).count() > INLINE_RULE_LIMIT:
-        return None
-    ordered = prepared.orderBy("priority", "category", "keyword").collect()
-    default = default_category(prepared).first()["default_category"]
-    return [(r["keyword"], r["category"]) for r in ordered], default
-
-
 def categorize_products(products: DataFrame, product_col: str, rules: DataFrame) -> DataFrame:
     """(product, category) for each distinct non-null product: the category of
     the smallest priority with a keyword contained in the product, else the
-    catch-all category."""
+    catch-all category.  An empty keyword is contained in every product."""
     distinct = products.select(product_col).where(F.col(product_col).isNotNull()).distinct()
-    inline = _inline_rules(rules)
-    if inline is not None:
-        ordered, default = inline
-        return distinct.select(product_col, first_match_category(product_col, ordered, default)
-                               .alias("category"))
     prepared = prepared_rules(rules)
-    matched = keyword_matches(distinct, product_col, prepared)
-    best = matched.groupBy(product_col).agg(
-        F.min_by("category", F.struct("priority", "category")).alias("category"))
-    fallback = default_category(prepared)
-    return (distinct.join(best, product_col, "left").crossJoin(F.broadcast(fallback))
-                    .select(product_col, F.coalesce("category", "default_category")
-                            .alias("category")))
+    first = F.min(F.struct("priority", "category"))
+    best = keyword_matches(distinct, product_col, prepared.where("keyword != ''")).groupBy(product_col).agg(
+        first.alias("_best"))
+    always = prepared.where("keyword = ''").agg(first.alias("_always"))
+    return (distinct.join(best, product_col, "left").crossJoin(F.broadcast(always))
+            .crossJoin(F.broadcast(default_category(prepared)))
+            .select(product_col, F.coalesce(F.least("_best", "_always")["category"], "default_category")
+                    .alias("category")))
 
 
 def with_category(df: DataFrame, product_col: str, rules: DataFrame) -> DataFrame:
-    """Add ``category`` per row.  Small rule tables are applied as an inline
-    expression (no shuffle); large ones through the distinct-product map."""
-    inline = _inline_rules(rules)
-    if inline is not None:
-        ordered, default = inline
-        return df.withColumn("category", first_match_category(product_col, ordered, default))
-    mapping = categorize_products(df, product_col, rules)
-    return df.join(mapping, product_col, "left")
+    """Add ``category`` per row through the map of distinct products."""
+    return df.join(categorize_products(df, product_col, rules), product_col, "left")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

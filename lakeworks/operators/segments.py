@@ -39,10 +39,10 @@ def _nearest(cols: Sequence[str], centers: list[list[float]]):
 
 
 def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2, seed: int = 1,
-                    max_polish: int = 30, name: str = "segment") -> DataFrame:
+                    name: str = "segment") -> DataFrame:
     """Assign each entity to one of ``k`` k-means segments on ``cols``.
 
-    Spark ML fits the centres; a few Lloyd steps then make the assignment a
+    Spark ML fits the centres; Lloyd steps until nothing moves then make the assignment a
     fixed point (every entity is no farther from its own segment's mean than
     from any other).  Segments are renumbered by falling size, so segment 0
     is the largest.  Only the k centres ever reach the driver."""
@@ -53,7 +53,7 @@ def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2,
     current = model.transform(vec).select(id_col, *cols, F.col("_seg").cast("int").alias("_seg"))
     work_root(spark)
     current = current.checkpoint()
-    for _ in range(max_polish):
+    while True:
         means = current.groupBy("_seg").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         if len(means) < k:
             break

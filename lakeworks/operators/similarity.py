@@ -16,16 +16,9 @@ from lakeworks.operators.aggregates import top_n_per_group
 def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                    value: str = "rating", ts: str = "rated_at") -> DataFrame:
     """One rating per (user, item): the latest by ``ts``, the largest value
-    among ties; exact repeats collapse.
-
-    Time and rating are packed into one long (time x 2^16 + rating + 2^15),
-    so the pick is a plain ``max`` that Spark pre-aggregates in hash maps;
-    ratings must lie in [-32768, 32767] and times in whole units."""
-    shift = 1 << 16
-    packed = F.col(ts).cast("long") * shift + (F.col(value).cast("long") + (shift >> 1))
-    agg = ratings.groupBy(user, item).agg(F.max(packed).alias("_packed"))
-    return agg.select(user, item, (F.pmod(F.col("_packed"), F.lit(shift)) - (shift >> 1))
-                      .cast("int").alias(value))
+    among ties; exact repeats collapse."""
+    latest = ratings.groupBy(user, item).agg(F.max(F.struct(ts, value)).alias("_latest"))
+    return latest.select(user, item, F.col(f"_latest.{value}").alias(value))
 
 
 def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -40,13 +33,13 @@ def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie
 
 
 def _pair_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    x, y = F.col("x").cast("long"), F.col("y").cast("long")
+    x, y = F.col("x"), F.col("y")
     agg = pairs.groupBy(*keys).agg(
         F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"), F.sum(y * y).alias("_syy"),
         F.count(F.lit(1)).alias("co_raters"), F.avg("x").alias("mean_rating1"),
         F.avg("y").alias("mean_rating2"))
-    den = F.sqrt(F.col("_sxx").cast("double")) * F.sqrt(F.col("_syy").cast("double"))
-    score = F.coalesce(F.try_divide(F.col("_sxy").cast("double"), den), F.lit(0.0))
+    den = F.sqrt(F.col("_sxx").cast("double") * F.col("_syy").cast("double"))
+    score = F.least(F.coalesce(F.try_divide(F.col("_sxy").cast("double"), den), F.lit(0.0)), F.lit(1.0))
     return agg.select(*keys, score.alias("score"), F.col("co_raters").cast("bigint"),
                       F.col("mean_rating1").cast("double"), F.col("mean_rating2").cast("double"))
 

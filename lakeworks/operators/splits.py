@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.ranking import row_positions
@@ -26,9 +26,14 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int,
                  name: str = "split") -> DataFrame:
     """Label each row with one of ``names``, independently with probabilities
     proportional to ``weights``, from a seeded hash of ``key`` (all columns
-    by default).  Identical rows share a label."""
+    by default).  Without a ``key`` identical rows are numbered and split each
+    on its own; rows with equal keys share a label."""
     total = float(sum(weights))
-    u = seeded_uniform(seed, list(key or df.columns))
+    if key is None:
+        copies = Window.partitionBy(*df.columns).orderBy(F.lit(0))
+        numbered = df.withColumn("_copy", F.row_number().over(copies))
+        return random_split(numbered, weights, seed, names, numbered.columns, name).drop("_copy")
+    u = seeded_uniform(seed, list(key))
     label = None
     edge = 0.0
     for w, n in zip(weights[:-1], names[:-1]):

@@ -43,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint directory
     already set on the context).  Only when neither is set, as in a local test
-    session, a fresh private folder is created and installed as the
+    session with a local master, a fresh private folder is created and installed as the
     checkpoint directory."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -52,6 +52,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="lakeworks-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

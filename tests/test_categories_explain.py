@@ -1,4 +1,4 @@
-"""Keyword categories by the inline expression and by the keyed join agree;
+"""Keyword categories against a plain search;
 attributions of a Spark GBT model add up to its log-odds."""
 
 from __future__ import annotations
@@ -16,17 +16,14 @@ from lakeworks.operators.explain import prepare_explainer, shap_values, tree_tab
 from lakeworks.plans import retail
 
 
-def test_join_path_matches_inline_path(spark, sf001):
+def test_categories_match_a_plain_search(spark, sf001):
     products = retail_ops.parsed_lines(retail.read_lines(spark, sf001))
-    rules = retail.read_rules(spark, sf001)
-    inline = sorted(map(tuple, retail_ops.categorize_products(products, "product", rules).collect()))
-    limit = retail_ops.INLINE_RULE_LIMIT
-    retail_ops.INLINE_RULE_LIMIT = 1
-    try:
-        joined = sorted(map(tuple, retail_ops.categorize_products(products, "product", rules).collect()))
-    finally:
-        retail_ops.INLINE_RULE_LIMIT = limit
-    assert inline == joined and inline
+    rules = sorted(map(tuple, retail_ops.prepared_rules(retail.read_rules(spark, sf001)).collect()))
+    got = {r.product: r.category for r in retail_ops.categorize_products(
+        products, "product", retail.read_rules(spark, sf001)).collect()}
+    assert len(got) > 10
+    for product, category in got.items():
+        assert category == next((c for _, c, keyword in rules if keyword in product), rules[-1][1])
 
 
 def test_short_keywords_and_first_priority(spark):
@@ -37,15 +34,8 @@ def test_short_keywords_and_first_priority(spark):
                                      "product string")
     cleaned = products.selectExpr("lower(product) AS product")
     want = {"штора для ванной": "a", "штора": "b", "я": "c", "ничего": "z"}
-    limit = retail_ops.INLINE_RULE_LIMIT
-    for lim in (limit, 1):
-        retail_ops.INLINE_RULE_LIMIT = lim
-        try:
-            got = {r.product: r.category for r in
-                   retail_ops.categorize_products(cleaned, "product", rules).collect()}
-        finally:
-            retail_ops.INLINE_RULE_LIMIT = limit
-        assert got == want
+    got = {r.product: r.category for r in retail_ops.categorize_products(cleaned, "product", rules).collect()}
+    assert got == want
 
 
 def test_spark_gbt_attributions_sum_to_log_odds(spark):
