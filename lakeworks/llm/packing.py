@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 4096
 #: Id that closes every document.
 END_ID = 1
 #: Text bytes whose pieces are packed together by one task.
-GROUP_BYTES = 128 << 20
+GROUP_BYTES = 48 << 20
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
