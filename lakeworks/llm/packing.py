@@ -125,7 +125,9 @@ def pack_pieces(pieces: DataFrame, groups: int, max_tokens: int = SEQUENCE_TOKEN
             .append_column("sequence_id", pa.array(sequence + (number << 40), pa.int64())) \
             .append_column("offset", pa.array(offset, pa.int64()))
 
-    return pieces.withColumn("_group", group).groupBy("_group").applyInArrow(pack, schema)
+    # lengths are few bytes but take long to pack: keep the groups on tasks of their own
+    return pieces.withColumn("_group", group).repartition(2 * groups, "_group").groupBy("_group").applyInArrow(
+        pack, schema)
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
