@@ -2,8 +2,9 @@
 
 Ratings are deduplicated per (user, item), hash-partitioned once by user and
 self-joined on user with item1 < item2, so each pair appears once per
-co-rater; the per-pair sums are partial aggregates.  A user with a very
-large history is split by adaptive skew-join handling."""
+co-rater; the per-pair sums are partial aggregates.  The deduplicated ratings
+are stored before the join: only a join that reads its shuffles directly lets
+adaptive execution split a user with a very large history."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.aggregates import top_n_per_group
+from lakeworks.session import job_dir
 
 
 def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -46,16 +48,24 @@ def _pair_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                     value: str = "rating", ts: str | None = "rated_at",
-                    pair_names: tuple[str, str] = ("movie1", "movie2")) -> DataFrame:
+                    pair_names: tuple[str, str] = ("movie1", "movie2"),
+                    min_raters: int = 1) -> DataFrame:
     """Per item pair (item1 < item2) with a co-rater: cosine score over
     co-raters only (0 when a norm is 0), co-rater count and both means.
 
-    Raw ratings are hash-partitioned by user once; the latest-rating pick
-    (when ``ts`` is given) and the self-join both run on that partitioning,
-    so the only other shuffle is the per-pair aggregate.  Without ``ts`` the
-    ratings must already hold one row per (user, item)."""
-    by_user = ratings.repartition(user)
-    kept = latest_ratings(by_user, user, item, value, ts) if ts else by_user
+    Without ``ts`` the ratings must already hold one row per (user, item).
+    Items with fewer than ``min_raters`` raters are left out before the join
+    (no pair of theirs can have that many co-raters)."""
+    spark = ratings.sparkSession
+    stored = job_dir(spark, "latest_ratings")
+    (latest_ratings(ratings, user, item, value, ts) if ts else ratings.select(user, item, value)) \
+        .write.parquet(stored)
+    kept = spark.read.parquet(stored)
+    if min_raters > 1:
+        rated = kept.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_raters)
+        filtered = job_dir(spark, "often_rated")
+        kept.join(rated, item, "left_semi").write.parquet(filtered)
+        kept = spark.read.parquet(filtered)
     scores = _pair_scores(co_rated_pairs(kept, user, item, value), ["item1", "item2"])
     return scores.withColumnsRenamed({"item1": pair_names[0], "item2": pair_names[1]})
 

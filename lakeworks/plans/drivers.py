@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.metrics import multiclass_metrics
-from lakeworks.operators.models import (classifier_pipeline, grid, latest_in_stage, record_run,
-                                        save_model_version, score_with_stage, set_stage,
-                                        tune_holdout, weighted_f1)
+from lakeworks.operators.models import (classifier_pipeline, grid, record_run, save_model_version,
+                                        score_with_stage, set_stage, tune_holdout, weighted_f1)
 from lakeworks.operators.splits import random_split
-from lakeworks.session import job_dir, path_exists, work_root
+from lakeworks.session import job_dir, work_root
 from lakeworks.sources.tables import read_table
 
 LABEL = "has_car_accident"
@@ -76,21 +75,19 @@ def promote(spark: SparkSession, store: str, version: int, stage: str = "Product
 
 def run_driver_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every driver with the newest Production version of the store
-    kept for this data and write the predictions as Parquet.  A fresh store
-    has no Production version; then a model is trained and its version
-    promoted first, as an operator would do by hand."""
-    store = model_store(spark, data_dir)
+    kept for this data and write the predictions as Parquet.  Without a
+    Production version the job fails with a ``LookupError``."""
     drivers = read_drivers(spark, data_dir)
-    has_prod = path_exists(spark, f"{store}/stages")
-    if has_prod:
-        try:
-            latest_in_stage(spark, store, MODEL_NAME)
-        except LookupError:
-            has_prod = False
-    if not has_prod:
-        _, version = train_driver_risk(spark, drivers, store)
-        promote(spark, store, version)
     target = job_dir(spark, "driver_scores")
-    score_with_stage(spark, drivers, store, MODEL_NAME, keep=["driver_id"]) \
+    score_with_stage(spark, drivers, model_store(spark, data_dir), MODEL_NAME, keep=["driver_id"]) \
         .write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def run_driver_risk_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole release: train a new version, promote it to Production and
+    run the scoring job with it."""
+    store = model_store(spark, data_dir)
+    _, version = train_driver_risk(spark, read_drivers(spark, data_dir), store)
+    promote(spark, store, version)
+    return run_driver_risk_scoring(spark, data_dir)

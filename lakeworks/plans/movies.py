@@ -97,7 +97,8 @@ def run_similar_movies(spark: SparkSession, data_dir: str, movie_id: int = 7,
 def run_similar_movies_all(spark: SparkSession, data_dir: str, min_score: float = 0.97,
                            min_pairs: int = 50, k: int = 10) -> DataFrame:
     """Every movie's ten best neighbours above the thresholds."""
-    return similar_items_all(run_item_similarity(spark, data_dir), min_score, min_pairs, k)
+    pairs = item_similarity(read_ratings(spark, data_dir), min_raters=min_pairs + 1)
+    return similar_items_all(pairs, min_score, min_pairs, k)
 
 
 def run_per_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,

@@ -281,7 +281,11 @@ def product_segments(features: DataFrame, k: int = 2, seed: int = SEGMENT_SEED)
 
 
 def run_product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_segments(product_features(clean_lines(spark, data_dir)))
+    """The product segments, fitted once per version of the inputs and stored:
+    every later analysis of segments reads the same ones."""
+    inputs = [table_path(data_dir, "retail_lines"), table_path(data_dir, "category_keywords")]
+    return stored_table(spark, "product_segments", inputs, lambda: product_segments(
+        product_features(clean_lines(spark, data_dir))))
 
 
 def run_segment_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFrame:
@@ -292,7 +296,7 @@ def run_segment_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 9)) ->
 def segment_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product features with revenue, average check and the product's segment."""
     features = product_features(clean_lines(spark, data_dir))
-    segments = product_segments(features)
+    segments = run_product_segments(spark, data_dir)
     out = features.join(segments, "product")
     revenue = F.col("quantity") * F.col("mean_price")
     return out.withColumns({"revenue": revenue,

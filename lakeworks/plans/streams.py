@@ -31,6 +31,9 @@ URL_COUNTS_SCHEMA = T.StructType([
     T.StructField("endpoint", T.StringType()), T.StructField("hits", T.LongType())])
 
 RUN_ONCE = {"availableNow": True}
+# Files read per micro-batch unless a job is told otherwise: enough to keep a
+# cluster busy, and a bound on what one batch holds.
+MAX_FILES = 1000
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def run_publish_trip_messages(spark: SparkSession, data_dir: str, target: str |
 
 
 def run_weekly_payment_mart_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                   max_files_per_trigger: int = 1) -> DataFrame:
+                                   max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Run the live payment mart over the whole topic and return the last
     published snapshot.  State and offsets live in the checkpoint under
     ``work``, so running again resumes without recounting."""
@@ -84,10 +87,12 @@ def run_weekly_payment_mart_stream(spark: SparkSession, data_dir: str, work: str
     return read_latest_snapshot(spark, f"{work}/snapshots", PAYMENT_MART_SCHEMA)
 
 
-def run_archive_trip_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def run_archive_trip_messages(spark: SparkSession, data_dir: str, work: str | None = None,
+                              max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Archive decoded messages batch by batch and return the archive."""
     work = work or job_dir(spark, "trip_archive")
-    messages = stream_table(spark, data_dir, "trip_messages", TRIP_MESSAGE_SCHEMA, 1)
+    messages = stream_table(spark, data_dir, "trip_messages", TRIP_MESSAGE_SCHEMA,
+                            max_files_per_trigger)
     valid, _ = decode_trip_messages(messages)
     archive_batches(valid, f"{work}/archive", f"{work}/checkpoint", RUN_ONCE).awaitTermination()
     return read_archive(spark, f"{work}/archive", DECODED_SCHEMA)
@@ -100,11 +105,12 @@ def run_parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None = None,
-                         size: str = "30 seconds", slide: str = "10 seconds") -> DataFrame:
+                         size: str = "30 seconds", slide: str = "10 seconds",
+                         max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Sliding hit counts per endpoint as a stream over the log lines,
     complete result ranked by hits each trigger; returns the last one."""
     work = work or job_dir(spark, "top_urls")
-    lines = stream_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA, 1)
+    lines = stream_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA, max_files_per_trigger)
     counts = sliding_counts(lines, "line", size, slide)
     # each trigger publishes the complete result ranked by hits
     publish_snapshots(counts, f"{work}/snapshots", f"{work}/checkpoint", "complete",
@@ -112,6 +118,20 @@ def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None =
     return read_latest_snapshot(spark, f"{work}/snapshots", URL_COUNTS_SCHEMA)
 
 
+def run_top_urls_sliding_final(spark: SparkSession, data_dir: str, work: str | None = None,
+                               lateness: str = "4 hours",
+                               max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Sliding hit counts emitted once per closed window: a window closes when
+    a line ``lateness`` past its end has been read, is appended to the result
+    and leaves the state, so a long-running stream keeps little of it."""
+    work = work or job_dir(spark, "top_urls_final")
+    lines = stream_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA, max_files_per_trigger)
+    sliding_counts(lines, watermark=lateness).writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(**RUN_ONCE) \
+        .start(f"{work}/closed").awaitTermination()
+    return spark.read.schema(URL_COUNTS_SCHEMA).parquet(f"{work}/closed")
+
+
 def _typed(field: str, sql_type: str) -> str:
     return f"TRY_CAST(json_extract_string(value, '$.{field}') AS {sql_type})"
 
@@ -169,3 +189,7 @@ w AS (SELECT endpoint, (us // 10000000) * 10000000 - k * 10000000 AS s
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 30000000) AS window_end, endpoint,
        count(*) AS hits
 FROM w GROUP BY s, endpoint"""
+
+TOP_URLS_SLIDING_FINAL_SQL = f"""WITH t AS ({TOP_URLS_SLIDING_SQL}),
+m AS (SELECT max(event_time) AS newest FROM ({PARSE_ACCESS_LOG_SQL}))
+SELECT t.* FROM t, m WHERE t.window_end + INTERVAL 4 HOUR <= m.newest"""

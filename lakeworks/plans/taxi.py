@@ -12,7 +12,9 @@ from pyspark.sql import types as T
 
 from lakeworks.operators.marts import (daily_tips_mart, duplicate_rows_by_date, monthly_tips,
                                        payment_dimension, tips_by_zone, weekly_payment_mart)
+from lakeworks.operators.models import fit_regressor
 from lakeworks.operators.quantiles import describe_columns
+from lakeworks.operators.splits import random_split
 from lakeworks.session import job_dir, work_root
 from lakeworks.sources.sinks import (load_partitioned_fact, materialize_mart, refresh_mart,
                                      write_lines)
@@ -97,6 +99,11 @@ FROM g
 
 LOAD_TRIP_FACT_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS dt FROM taxi_trips"
 
+REFRESH_MART_FROM_FACT_SQL = DAILY_TIPS_MART_SQL.replace("FROM taxi_trips t", """FROM (
+    SELECT * FROM taxi_trips WHERE CAST(tpep_pickup_datetime AS DATE) <> DATE '2020-03-16'
+    UNION ALL
+    SELECT DISTINCT * FROM taxi_trips WHERE CAST(tpep_pickup_datetime AS DATE) = DATE '2020-03-16') t""")
+
 REFRESH_DATES = [_dt.date(2020, 3, 16), _dt.date(2020, 7, 1)]
 
 
@@ -148,6 +155,47 @@ def run_refresh_daily_tips_mart(spark: SparkSession, data_dir: str,
     return spark.table(table).select(*MART_COLUMNS)
 
 
+def reload_fact_dates(trips: DataFrame, fact: str, dates) -> None:
+    """Replace the fact partitions of ``dates`` by each distinct trip of those
+    dates once (mends a file landed twice)."""
+    day = F.col("tpep_pickup_datetime")
+    in_dates = F.lit(False)
+    for d in dates:
+        # ranges of the raw column reach the scan, a filter on its date would not
+        in_dates = in_dates | ((day >= F.lit(d).cast("timestamp_ntz"))
+                               & (day < F.lit(d + _dt.timedelta(days=1)).cast("timestamp_ntz")))
+    load_partitioned_fact(trips.where(in_dates).distinct(), fact, "tpep_pickup_datetime")
+
+
+def run_refresh_mart_from_fact(spark: SparkSession, data_dir: str,
+                               dates=(_dt.date(2020, 3, 16),)) -> DataFrame:
+    """Reload ``dates`` in the date-partitioned fact, then refresh only their
+    rows of the stored mart, reading only their fact partitions."""
+    table = f"{_mart_database(spark)}.daily_tips_mart_from_fact"
+    fact = job_dir(spark, "trip_fact")
+    trips = read_trips(spark, data_dir)
+    load_partitioned_fact(trips, fact, "tpep_pickup_datetime")
+    store_daily_tips_mart(spark, read_trip_fact(spark, fact), table,
+                          job_dir(spark, "daily_tips_mart_from_fact"))
+    reload_fact_dates(trips, fact, dates)
+    refresh_mart(spark, lambda facts: daily_tips_mart(facts, payment_dimension(spark)),
+                 read_trip_fact(spark, fact), table, "pickup_date", F.col("dt"), dates)
+    return spark.table(table).select(*MART_COLUMNS)
+
+
+def run_fare_tree(spark: SparkSession, data_dir: str, depth: int = 6, seed: int = 11) -> DataFrame:
+    """Regression tree of the fare from distance, passengers and pickup hour,
+    fitted on 80% of the complete trips; the held-out trips with their
+    predicted fare."""
+    features = ["trip_distance", "passenger_count", "pickup_hour"]
+    rows = read_trips(spark, data_dir).select(
+        "trip_distance", "passenger_count", F.hour("tpep_pickup_datetime").alias("pickup_hour"),
+        "fare_amount").dropna()
+    split = random_split(rows, [0.8, 0.2], seed)
+    model = fit_regressor(split.where("split = 'train'"), "fare_amount", features, seed, maxDepth=depth)
+    return model.transform(split.where("split = 'test'")).select(*features, "fare_amount", "prediction")
+
+
 def run_load_trip_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw trips, read with the declared schema, into a fact table
     partitioned by pickup date at ``target`` (a new folder apart from the raw

@@ -76,6 +76,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def newest_complete(spark: SparkSession, path: str) -> str | None:
+    """The last subfolder of ``path``, by name, whose write has finished."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().toString() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return next((n for n in sorted(names, reverse=True) if path_exists(spark, f"{n}/_SUCCESS")), None)
+
+
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in executor Python workers (as
     ``--py-files`` would), once per context.  Needed only by operators that

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeworks.session import newest_complete
+
 
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict,
            batch_fn: Callable[[DataFrame, int], None], name: str | None = None) -> StreamingQuery:
@@ -52,11 +54,12 @@ def publish_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "co
 
 
 def read_latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The most recent snapshot written by :func:`publish_snapshots`."""
-    snaps = spark.read.text(path)
-    latest = snaps.agg(F.max("batch").alias("batch"))
-    rows = snaps.join(latest, "batch").select(F.from_json("value", schema).alias("r"))
-    return rows.select("r.*")
+    """The most recent finished snapshot written by :func:`publish_snapshots`;
+    older ones are not opened."""
+    latest = newest_complete(spark, path)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.text(latest).select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
 def archive_batches(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,

@@ -3,7 +3,10 @@ single-machine classifier, and the regression tree."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.operators.local_model import GaussianNB
@@ -43,7 +46,12 @@ def test_driver_runs_and_production_stage(spark, sf001, scratch):
     drivers.promote(spark, store, v1)
     drivers.promote(spark, store, v2)
     assert latest_in_stage(spark, store, drivers.MODEL_NAME).endswith(f"v{v2}")
-    scored = drivers.run_driver_risk_scoring(spark, sf001)
+    fresh = f"{scratch}/no-store-yet"
+    os.makedirs(fresh)
+    os.symlink(f"{sf001}/driver_profiles.parquet", f"{fresh}/driver_profiles.parquet")
+    with pytest.raises(LookupError):
+        drivers.run_driver_risk_scoring(spark, fresh)
+    scored = drivers.run_driver_risk_release(spark, sf001)
     assert scored.count() == d.count()
     acc = scored.join(d, "driver_id").agg(
         F.avg((F.col("prediction") == F.col("has_car_accident")).cast("double"))).first()[0]

@@ -86,3 +86,28 @@ def test_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_root(Session())
+
+
+def test_heavy_user_is_split_in_item_similarity(spark):
+    """One user with most of the ratings: the join is planned as skewed."""
+    from lakeworks.operators.similarity import item_similarity
+    small = spark.range(3000).select((F.col("id") % 1000 + 1).alias("user_id"), "id")
+    heavy = spark.range(1500).select(F.lit(0).cast("long").alias("user_id"), "id")
+    ratings = small.unionByName(heavy).select(
+        "user_id", F.col("id").alias("movie_id"), (F.col("id") % 5 + 1).alias("rating"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        out = item_similarity(ratings, ts=None)
+        assert out.agg(F.max("score")).first()[0] <= 1
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
