@@ -142,13 +142,16 @@ def set_stage(spark: SparkSession, store: str, name: str, version: int, stage: s
 def latest_in_stage(spark: SparkSession, store: str, name: str, stage: str = "Production") -> str:
     """Path of the newest version of ``name`` whose current stage is
     ``stage``; raises when there is none."""
+    missing = LookupError(f"no version of model '{name}' is in stage '{stage}'")
+    if not path_exists(spark, f"{store}/stages"):
+        raise missing
     stages = spark.read.parquet(f"{store}/stages").where(F.col("name") == name)
     current = stages.groupBy("version").agg(F.max_by("stage", "changed_at").alias("stage"))
     versions = spark.read.parquet(f"{store}/versions").where(F.col("name") == name)
     hit = current.where(F.col("stage") == stage).join(versions, "version") \
         .agg(F.max_by("path", "version").alias("path")).first()
     if hit is None or hit["path"] is None:
-        raise LookupError(f"no version of model '{name}' is in stage '{stage}'")
+        raise missing
     return hit["path"]
 
 
