@@ -32,6 +32,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6
 #: Texts compared with as many others at a time.
 BLOCK = 2048
+#: Bytes of text worked on at a time in a task: arrays over all words of a group
+#: take many times its size.
+GROUP_BYTES = 2 << 20
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -160,7 +163,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def sketch(batches):
         for batch in batches:
             nodes, at = batch.column(0), 0
-            for group in text_groups(column_bytes(batch, "text")):
+            for group in text_groups(column_bytes(batch, "text"), GROUP_BYTES):
                 keys = _sketch(group)
                 yield pa.RecordBatch.from_arrays([
                     nodes.slice(at, len(group)),
@@ -170,8 +173,12 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def reduce_texts(batches):
         for batch in batches:
-            sets = [np.unique(shingles(t).astype(np.uint32)).tobytes() for t in column_bytes(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
+            nodes, at = batch.column(0), 0
+            for group in text_groups(column_bytes(batch, "text"), GROUP_BYTES):
+                sets = [np.unique(shingles(t).astype(np.uint32)).tobytes() for t in group]
+                yield pa.RecordBatch.from_arrays([nodes.slice(at, len(group)), pa.array(sets, pa.binary())],
+                                                 ["node", "shingles"])
+                at += len(group)
 
     def verify(batches):
         for batch in batches:
