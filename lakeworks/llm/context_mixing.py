@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.words import (BUNDLE, cell_bounds, column_bytes, corpus_bytes, in_bundles, share_count,
-                                 with_fields, word_digests)
-from lakeworks.session import job_dir, ship_package
+from lakeworks.llm.words import (BUNDLE, cell_bounds, column_bytes, corpus_bytes, in_bundles,
+                                 ready_for_texts, share_count, with_fields, word_digests)
+from lakeworks.session import job_dir
 from lakeworks.sources.tables import read_table
 
 #: Slots of the table of hashed contexts (two 4-byte counts each).
@@ -306,7 +306,7 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
     each; with no training text at all the model predicts even bits.  Texts of a
     null or rare class, or all without a ``class_col``, form one class."""
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     added = {"held_out": "boolean", "n_tokens": "long", "n_known": "long", "train_tokens": "long",
              "base_score": "double", "score": "double", "bits_per_byte": "double"}
     docs = docs.withColumn("_held", F.coalesce(held_out, F.lit(False))).drop(*added)

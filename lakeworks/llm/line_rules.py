@@ -12,8 +12,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakeworks.llm.words import column_bytes, with_fields
-from lakeworks.session import ship_package
+from lakeworks.llm.words import column_bytes, ready_for_texts, with_fields
 from lakeworks.sources.tables import read_table
 
 SPACE = b" \t\n\r\x0b\x0c"
@@ -84,7 +83,7 @@ def apply_line_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     repeated three-word windows); ``kept``, false if ``base_failed`` or if the
     removed lines held more than ``MAX_LOST`` of the text.  A null text stays
     null and, like an empty one, fails.  Repeated rows get equal results."""
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     docs = docs.drop(*counts, "base_failed", "kept")
     schema = with_fields(docs, **dict.fromkeys(counts, "long"), base_failed="boolean", kept="boolean")

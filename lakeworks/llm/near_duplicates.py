@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.word_bpe import text_groups
-from lakeworks.llm.words import column_bytes, mix, sequence_digests, word_digests
-from lakeworks.session import job_dir, ship_package
+from lakeworks.llm.words import column_bytes, mix, ready_for_texts, sequence_digests, word_digests
+from lakeworks.session import job_dir
 from lakeworks.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -154,7 +154,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids are rows of their own; a class holding only null ids has a null name.
     An empty table gives an empty table."""
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     folder = job_dir(spark, "near_duplicates")
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).withColumn(
         "node", F.when(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")), F.xxhash64("text")))

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.llm.word_bpe import WordBpe, read_tokenizer, text_groups, worker_encoder
-from lakeworks.llm.words import column_bytes, corpus_bytes, with_fields
-from lakeworks.session import ship_package
+from lakeworks.llm.words import column_bytes, corpus_bytes, ready_for_texts, with_fields
 from lakeworks.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -43,7 +42,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``ids`` (binary, little-endian unsigned 32-bit).  A null text is the empty
     text: one piece holding only ``END_ID``.  Rows with repeated or null ids
     are cut each on their own."""
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     spec = read_tokenizer(tokenizer_file)
     end = np.array([END_ID], "<u4").tobytes()
     names = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
@@ -109,7 +108,7 @@ def pack_pieces(pieces: DataFrame, groups: int, max_tokens: int = SEQUENCE_TOKEN
     keep sequences of many short pieces, or of few long ones, apart.  A piece
     that exceeds a capacity by itself raises an error.  An empty table gives an
     empty table; repeated rows are packed each."""
-    ship_package(pieces.sparkSession)
+    ready_for_texts(pieces.sparkSession)
     capacity = (max_tokens, max_pieces or max_tokens, max_attention or max_tokens ** 2)
     pieces = pieces.drop("sequence_id", "offset")
     schema = with_fields(pieces, sequence_id="long", offset="long")

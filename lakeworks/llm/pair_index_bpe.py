@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakeworks.llm.word_bpe import WordBpe, read_tokenizer, text_groups, worker_encoder
-from lakeworks.llm.words import column_bytes, with_fields
-from lakeworks.session import ship_package
+from lakeworks.llm.words import column_bytes, ready_for_texts, with_fields
 from lakeworks.sources.tables import read_table
 
 
@@ -135,7 +134,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", tokenizer_file: str |
     Columns of those names are replaced.  A null text is encoded as the empty
     text: no ids.  Texts are encoded whole, whatever their length; special
     tokens spelled out in a text become their ids, as in the library."""
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     spec = read_tokenizer(tokenizer_file)
     added = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} if digests \
         else {"ids": "array<int>", "decoded": "string"}

@@ -18,12 +18,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.llm.word_bpe import text_groups
 from lakeworks.llm.words import (BUNDLE, cell_bounds, column_bytes, corpus_bytes, in_bundles,
-                                 sequence_digests, share_count, with_fields, word_digests)
-from lakeworks.session import ship_package
+                                 ready_for_texts, sequence_digests, share_count, with_fields,
+                                 word_digests)
 from lakeworks.sources.tables import read_table
 
 WINDOW = 35
@@ -51,16 +53,11 @@ def _runs(lengths: np.ndarray, digests: np.ndarray, size: int) -> tuple[np.ndarr
     return runs, inside, position
 
 
-def _chunks(texts: list[bytes], limit: int = 4 << 20):
-    """Index ranges of consecutive texts of about ``limit`` bytes."""
-    first = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= limit:
-            yield first, i + 1
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+def _chunks(table: pa.Table, text_col: str, limit: int = 1 << 20):
+    """Consecutive texts in lists of about ``limit`` bytes: only one list at a
+    time is held as Python words."""
+    for batch in table.select([text_col]).to_batches(max_chunksize=256):
+        yield from text_groups(column_bytes(batch, text_col), limit)
 
 
 def _probe_rows(bundle: int, digests: np.ndarray, marks: np.ndarray, cells: int,
@@ -147,19 +144,18 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
     texts without a repeat return unchanged; an empty table gives an empty
     table.  Repeated rows are copies: each loses all its windows.  All places
     of a repeat are removed, none is left as the first."""
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed")
     block = (window + 1) // 2
     total = corpus_bytes(docs, text_col)
-    cells = share_count(docs, total, 64 << 20)
-    placed = in_bundles(docs, text_col, share_count(docs, total, 16 << 20))
+    cells = share_count(docs, total, 32 << 20)
+    placed = in_bundles(docs, text_col, share_count(docs, total, 8 << 20))
     schema = with_fields(docs, n_words="long", n_removed="long")
 
     def probe(table: pa.Table) -> pa.Table:
-        texts = column_bytes(table, text_col)
         runs, marks = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
-        for a, b in _chunks(texts):
-            r, inside, position = _runs(*_digested(texts[a:b]), block)
+        for texts in _chunks(table, text_col):
+            r, inside, position = _runs(*_digested(texts), block)
             runs.append(r[inside])
             marks.append((position[inside] % block == 0).astype(np.uint8) * np.uint8(_BLOCK))
         return _probe_rows(table[BUNDLE][0].as_py(), np.concatenate(runs), np.concatenate(marks),
@@ -169,9 +165,8 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
         hits, found = _answered(right), [np.empty(0, np.uint64)]
         if not left.num_rows or not len(hits):
             return _PROBES.empty_table()
-        texts = column_bytes(left, text_col)
-        for a, b in _chunks(texts):
-            digested = _digested(texts[a:b])
+        for texts in _chunks(left, text_col):
+            digested = _digested(texts)
             r, inside, _ = _runs(*digested, block)
             hit = inside & _among((_cell_of(r, cells) << np.uint64(32)) | (r & np.uint64(0xFFFFFFFF)), hits)
             near = _spread(hit, window - block, 0)
@@ -183,25 +178,24 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         repeats = _answered(right)
-        texts = column_bytes(left, text_col)
-        n_words, n_removed, changed = [], [], {}
-        for a, b in _chunks(texts):
-            lengths, digests = _digested(texts[a:b])
+        n_words, n_removed, cleaned = [], [], []
+        for texts in _chunks(left, text_col):
+            lengths, digests = _digested(texts)
             full, whole, _ = _runs(lengths, digests, window)
             flags = np.zeros(len(digests), bool)
             flags[:len(full)] = whole & _among(full, repeats)
             gone, at = _spread(flags, 0, window - 1), 0
-            for i, n in enumerate(lengths.tolist(), a):
+            for i, n in enumerate(lengths.tolist()):
                 own = gone[at:at + n]
                 at += n
                 n_words.append(n)
                 n_removed.append(int(own.sum()))
                 if n_removed[-1]:
-                    changed[i] = _without(texts[i], own)
+                    texts[i] = _without(texts[i], own)
+            cleaned.append(pa.array(texts, pa.binary()))
         text = left[text_col]
-        if changed:
-            text = pa.array([changed.get(i, v) for i, v in enumerate(text.cast(pa.binary()).to_pylist())],
-                            pa.binary()).cast(text.type)
+        cleaned = pa.chunked_array(cleaned, pa.binary()).cast(text.type)
+        text = pc.if_else(text.is_valid(), cleaned, pa.scalar(None, text.type))
         left = left.set_column(left.column_names.index(text_col), text_col, text).drop_columns([BUNDLE])
         return left.append_column("n_words", pa.array(n_words, pa.int64())) \
             .append_column("n_removed", pa.array(n_removed, pa.int64()))

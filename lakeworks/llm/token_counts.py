@@ -18,8 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.words import with_fields
-from lakeworks.session import ship_package
+from lakeworks.llm.words import ready_for_texts, with_fields
 from lakeworks.sources.tables import read_table
 
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,7 +81,7 @@ def section_token_counts(docs: DataFrame, sections_col: str, text_col: str = "te
     and an end (exclusive) in characters, in order and without overlap; other
     fields are kept.  A null text has no tokens, a null array no sections, and
     an empty section gets none.  Columns of the added names are replaced."""
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     with open(rank_file or default_rank_file(), "rb") as f:
         rank_lines = f.read()
     docs = docs.drop("n_tokens", "section_tokens", "other_tokens")

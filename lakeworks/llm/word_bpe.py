@@ -129,7 +129,7 @@ def worker_encoder(kind: type, spec: str) -> WordBpe:
     return _KEPT[key]
 
 
-def text_groups(texts: list[bytes], limit: int = 8 << 20):
+def text_groups(texts: list[bytes], limit: int = 2 << 20):
     """Consecutive texts in lists of about ``limit`` bytes."""
     group, size = [], 0
     for t in texts:

@@ -16,16 +16,30 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.session import ship_package
+
 BUNDLE = "_bundle"
+#: Text handed to a Python worker at a time.
+BATCH_BYTES = "8MB"
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(_BASE)
 _BACK = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
+def ready_for_texts(spark: SparkSession) -> None:
+    """Make this package known to Python workers, and bound the bytes they get
+    at a time: Spark's default counts rows, and 10,000 long texts would fill a
+    worker's memory.  A bound that the session already has stays."""
+    ship_package(spark)
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(bound, None) is None:
+        spark.conf.set(bound, BATCH_BYTES)
+
+
 def column_bytes(table: pa.Table | pa.RecordBatch, name: str) -> list[bytes]:
     """A text column as UTF-8 bytes; null is the empty text."""
     return [v or b"" for v in table.column(name).cast(pa.binary()).to_pylist()]
