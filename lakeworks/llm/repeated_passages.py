@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.word_bpe import text_groups
-from lakeworks.llm.words import (BUNDLE, cell_bounds, column_bytes, corpus_bytes, in_bundles,
+from lakeworks.llm.words import (BUNDLE, cell_bounds, cell_edges, column_bytes, corpus_bytes, in_bundles,
                                  ready_for_texts, sequence_digests, share_count, with_fields,
                                  word_digests)
 from lakeworks.sources.tables import read_table
@@ -73,7 +73,7 @@ def _probe_rows(bundle: int, digests: np.ndarray, marks: np.ndarray, cells: int,
     digests = digests[first]
     bounds = cell_bounds(digests, cells)
     values = digests.astype(np.uint32) if narrow else digests
-    used = [c for c in range(cells) if bounds[c] < bounds[c + 1]]
+    used = np.flatnonzero(np.diff(bounds)).tolist()
     return pa.table([[bundle] * len(used), used,
                      [values[bounds[c]:bounds[c + 1]].tobytes() for c in used],
                      [marks[bounds[c]:bounds[c + 1]].tobytes() for c in used]], schema=_PROBES)
@@ -129,8 +129,7 @@ def _spread(flags: np.ndarray, before: int, after: int) -> np.ndarray:
 
 
 def _cell_of(runs: np.ndarray, cells: int) -> np.ndarray:
-    edges = np.array([(i << 64) // cells for i in range(cells)], np.uint64)
-    return (np.searchsorted(edges, runs, side="right") - 1).astype(np.uint64)
+    return (np.searchsorted(cell_edges(cells), runs, side="right") - 1).astype(np.uint64)
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
@@ -148,7 +147,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
     docs = docs.drop("n_words", "n_removed")
     block = (window + 1) // 2
     total = corpus_bytes(docs, text_col)
-    cells = share_count(docs, total, 32 << 20)
+    cells = share_count(docs, total, 8 << 20)
     placed = in_bundles(docs, text_col, share_count(docs, total, 8 << 20))
     schema = with_fields(docs, n_words="long", n_removed="long")
 

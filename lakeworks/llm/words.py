@@ -13,6 +13,8 @@ come back to the bundles."""
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -103,7 +105,12 @@ def in_bundles(docs: DataFrame, text_col: str, count: int) -> DataFrame:
     return docs.withColumn(BUNDLE, F.pmod(F.xxhash64(seed), F.lit(count)).cast("int"))
 
 
+@lru_cache(maxsize=2)
+def cell_edges(cells: int) -> np.ndarray:
+    """The smallest digest of each cell."""
+    return np.fromiter(((i << 64) // cells for i in range(cells)), np.uint64, cells)
+
+
 def cell_bounds(digests: np.ndarray, cells: int) -> np.ndarray:
     """Where the range of each cell starts in ascending ``digests``."""
-    edges = np.array([(i << 64) // cells for i in range(cells)], np.uint64)
-    return np.append(np.searchsorted(digests, edges), len(digests))
+    return np.append(np.searchsorted(digests, cell_edges(cells)), len(digests))
