@@ -30,9 +30,17 @@ def clean_and_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near-duplicates."""
-    kept = duplicate_classes(docs).select(F.col("class_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep one document of every class of near-duplicates: the one with the
+    smallest id, null last.  Documents that share an id are told apart by their
+    content; of rows equal in every column one stays."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_key", key)
+    folder = job_dir(spark, "kept_documents")
+    duplicate_classes(keyed, "_key").where("_key = class_id").groupBy("_key").agg(F.count("*").alias("_copies")) \
+        .write.parquet(folder + "/keys")
+    kept = keyed.join(spark.read.parquet(folder + "/keys"), "_key")
+    copies = kept.where("_copies > 1").dropDuplicates(["_key"])
+    return kept.where("_copies = 1").unionByName(copies).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
