@@ -5,7 +5,9 @@ shingle sends arrivals of a Poisson process, the heavier the faster, each to
 one register, which keeps the earliest; a shingle stops as soon as its next
 arrival is later than every register's.  Two documents agree in a register with
 the probability of their probability-Jaccard similarity.  Groups of registers
-form bands, and texts that share a band are candidates.
+form bands, and texts that share a band are candidates.  Texts with repeated
+shingles are also banded with all weights 1, where that probability is the
+Jaccard similarity of the plain sets.
 
 Candidates are verified on their exact sets of shingles, without forming all
 pairs of a bucket.  First every text is compared with the leader of its bucket,
@@ -68,16 +70,28 @@ def prob_min_hash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, co
     return holder.reshape(count, registers)
 
 
-def _sketch(texts: list[bytes]) -> np.ndarray:
-    """The band keys of each text with words."""
-    sets = [np.unique(shingles(t), return_counts=True) for t in texts]
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
-    signature = prob_min_hash(owner, np.concatenate([s for s, _ in sets]),
-                              np.concatenate([c for _, c in sets]).astype(float), len(sets), BANDS * BAND_ROWS)
+def _bands(sets: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The band keys of each weighted set."""
+    signature = prob_min_hash(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets),
+                              np.concatenate(weights).astype(float), len(sets), BANDS * BAND_ROWS)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
     for row in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + signature[:, row::BAND_ROWS])
-    return keys.view(np.int64)
+    return keys
+
+
+def _sketch(texts: list[bytes]) -> list[np.ndarray]:
+    """The band keys of each text with words.  Texts that repeat shingles get
+    those of their plain set too: links are defined on plain sets, which may be
+    equal where the counts differ widely."""
+    sets, counts = zip(*[np.unique(shingles(t), return_counts=True) for t in texts])
+    keys = list(_bands(sets, counts))
+    repeating = [i for i, c in enumerate(counts) if c.max() > 1]
+    if repeating:
+        plain = _bands([sets[i] for i in repeating], [np.ones(len(sets[i])) for i in repeating])
+        for i, own in zip(repeating, plain):
+            keys[i] = np.union1d(keys[i], own)
+    return [k.view(np.int64) for k in keys]
 
 
 def _kept(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -167,7 +181,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 keys = _sketch(group)
                 yield pa.RecordBatch.from_arrays([
                     nodes.slice(at, len(group)),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())],
+                    pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys))],
                     ["node", "keys"])
                 at += len(group)
 

@@ -69,6 +69,15 @@ def test_groups_of_edited_copies(spark):
     assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == brute(rows)
 
 
+def test_equal_sets_with_different_counts(spark):
+    rows = []
+    for k in range(12):
+        refrain, rest = " ".join(f"r{k}x{i}" for i in range(10)), " ".join(f"w{k}x{i}" for i in range(200))
+        rows += [(2 * k, f"{refrain} {refrain} {rest}"), (2 * k + 1, f"{refrain} " * 100 + rest)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in duplicate_classes(docs).collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "a b"), (6, "a b"), (6, "a b"), (None, "a b"), (None, "c"),
             (9, "é " * 30_000)]
