@@ -47,6 +47,20 @@ def test_rules_on_odd_rows(spark):
     assert apply_line_rules(docs.limit(0)).collect() == []
 
 
+def test_menus_and_notices_are_removed(spark):
+    # Made-up pages.
+    prose = "\n".join(" ".join(f"word{i}x{j}" for j in range(15)) + "." for i in range(20))
+    menu = "\n".join(f"Entry {i}" for i in range(60))
+    wide = "\n".join(f"Offers{i} Travel{i} Weather{i} Business{i} Sport{i} Music{i}" for i in range(20))
+    notices = ["Click here to subscribe", "This site uses cookies to work better.", "Please enable JavaScript to go on.",
+               "Read more", "one~~ two== three^^ four@@ five", "what?? no.. way?! stop,, here"]
+    rows = [(1, menu), (2, wide), (3, "\n".join([prose, *notices])), (4, f"{prose}\nHome\n\nNews\nSport\nAbout us\nContact"),
+            (5, f"{prose}\nI would like to read more.\nA short heading")]
+    got = {r.doc_id: r for r in apply_line_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i].kept for i, _ in rows] == [False, False, True, True, True]
+    assert got[3].text == prose and got[4].text.strip() == prose and got[5].text == rows[4][1]
+
+
 def best(rows, queries, k=5):
     whole = {i: np.floor(np.array(v, float) * 256) for i, v in rows}
     out = set()
