@@ -1,8 +1,9 @@
 """Personal data in text: certain patterns, and secrets found by weak supervision.
 
-Addresses, cards and phone numbers follow fixed rules.  Long runs of letters
-and digits may be access keys or harmless codes, and no rule is certain there.
-Three kinds of labelers vote on each such run: a shape rule, a gazetteer of
+Addresses, cards and phone numbers follow fixed rules.  Long runs of letters,
+digits, - and _ may be access keys or harmless codes, and what follows a word
+like "password" may be one or not; no rule is certain there.  Three kinds of
+labelers vote on each such run: a shape rule, a gazetteer of
 words that announce a secret, and the marks around it.  Expectation-maximisation
 over the counts of vote patterns estimates how reliable each labeler is, and
 its probabilities train the final span classifier, a logistic regression.
@@ -34,9 +35,16 @@ PATTERNS = {
 }
 #: What a text must hold for a pattern to be worth trying.
 _SIGNS = {"email": "@", "phone": "+", "ip": "."}
-_RUN = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,}+"
 #: Words that announce a secret (gazetteer).
 ANNOUNCING = ("token", "secret", "key", "apikey", "password", "passwd", "pwd", "credential", "bearer")
+_WORD = "(?<![A-Za-z])(?i:" + "|".join(ANNOUNCING) + ")"
+_VALUE = r"""[^\s"'<>]*[^\s"'<>.,;:)]"""
+#: A value assigned to an announcing word, one with a digit right after such a
+#: word, or a long run with a digit.
+_RUN = "|".join((
+    rf"""(?<=[\s"'=:])(?<={_WORD}["']?[ \t]{{0,3}}(?:[=:]|\bis[ \t])[ \t]{{0,3}}["']?)(?![=:]){_VALUE}""",
+    rf"""(?<=[ \t])(?<={_WORD}[ \t]{{1,3}})(?=[^\s"'<>0-9]*+[0-9]){_VALUE}""",
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+"))
 VOTES = ("shape", "announced", "assigned", "mixed")
 #: Context before a run that labelers look at, in characters.
 _CONTEXT = 32
@@ -95,19 +103,20 @@ def _certain(text: Column) -> Column:
 
 
 def _runs(text: Column) -> Column:
-    """Long runs of letters and digits with the labelers' votes (0 or 1) and
+    """Runs that may be secrets with the labelers' votes (0 or 1) and
     two more features for the classifier."""
     def judged(s: Column) -> Column:
         value, before = s["value"], s["before"]
         size = F.char_length(value)
         digits = F.char_length(F.regexp_replace(value, "[^0-9]", ""))
-        said = F.regexp_like(before, F.lit(r"(?i)(^|[^a-z])(" + "|".join(ANNOUNCING) + r")[^a-z0-9]*$"))
+        said = F.regexp_like(before, F.lit(r"(?i)(^|[^a-z])(" + "|".join(ANNOUNCING) + r")([^a-z0-9]+is)?[^a-z0-9]*$"))
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
-            F.regexp_like(value, F.lit("^([0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pos][A-Za-z0-9]{30,})$"))
+            F.regexp_like(value, F.lit("^([0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[pos]_?[A-Za-z0-9]{30,}|"
+                                         "(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}))$"))
             .cast("int").alias("shape"),
             said.cast("int").alias("announced"),
-            F.regexp_like(before, F.lit("[=:]\\s*[\"']?$")).cast("int").alias("assigned"),
+            F.regexp_like(before, F.lit("([=:]|\\bis)\\s*[\"']?$")).cast("int").alias("assigned"),
             digits.between(1, size - 3).cast("int").alias("mixed"),
             F.least(F.floor(size / 8), F.lit(8)).cast("int").alias("size"),
             F.floor(4 * digits / size).cast("int").alias("digits"))
@@ -153,7 +162,7 @@ def estimate_reliability(patterns: dict[tuple[int, ...], int], rounds: int = 200
 
 
 def fit_span_classifier(docs: DataFrame, text_col: str = "text") -> SpanClassifier | None:
-    """Learn from all long runs in the corpus which are secrets; None if there
+    """Learn from all such runs in the corpus which are secrets; None if there
     are none.  Runs are counted by votes and features first, so the regression
     works on at most a few hundred weighted rows."""
     runs = docs.select(F.explode(_runs(F.col(text_col))).alias("r")).groupBy(

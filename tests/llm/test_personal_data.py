@@ -64,6 +64,25 @@ def test_secrets_are_told_from_plain_numbers(spark):
     assert all('token = "[SECRET]"' in r.text and r.text.endswith("end") for r in masked)
 
 
+def test_short_passwords_and_parted_keys(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(100):
+        # Made-up passwords and keys beside harmless codes.
+        key, word = "".join(rng.choices("0123456789abcdef", k=32)), f"hunter{rng.randint(0, 99)}"
+        parted = "-".join((key[:8], key[8:12], key[12:16], key[16:20], key[20:] ))
+        parted += "".join(rng.choices("0123456789abcdef", k=36 - len(parted)))
+        number = "".join(rng.choices("0123456789", k=20))
+        rows += [(3 * i, f"login with password = {word}, then order {number} end"), (3 * i + 1, f'token: "{parted}" order {number} end'),
+                 (3 * i + 2, f"the key to room {i} and order {number} end")]
+    masked = {r.doc_id: r.text for r in mask_personal_data(
+        find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))).collect()}
+    for i, text in rows:
+        number = text.split()[-2]
+        assert masked[i] == (f"login with password = [SECRET], then order {number} end", f'token: "[SECRET]" order {number} end',
+                             text)[i % 3]
+
+
 def test_reliability_separates_good_from_random_labelers():
     rng, patterns = random.Random(5), {}
     for _ in range(20_000):
