@@ -11,11 +11,14 @@ up to the score of the word.
 
 Contexts start with the class of the document, such as its language, whose own
 probability is part of the score.  Within a document the score also adapts to
-the words it has used already.
+the words it has used already, and to how often each word followed the one
+before it in the other training texts.  How far to trust those counts of pairs
+is settled by how well they predict the document.
 
 A word's bits depend on word and class alone, so they are worked out once for
 the corpus.  Bundles of documents ask the cells of the vocabulary for the counts and
-scores of their distinct words, as described in ``words``."""
+scores of their distinct words, and further cells for the counts of their
+distinct pairs, as described in ``words``."""
 
 from __future__ import annotations
 
@@ -28,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.words import (BUNDLE, cell_bounds, column_bytes, corpus_bytes, in_bundles,
-                                 ready_for_texts, share_count, with_fields, word_digests)
+                                 ready_for_texts, sequence_digests, share_count, with_fields, word_digests)
 from lakeworks.session import job_dir
 from lakeworks.sources.tables import read_table
 
@@ -46,6 +49,9 @@ _MARK = 128  # first of the bytes that stand for a class before a word
 #: Largest share of a word's probability that comes from the document so far,
 #: and the number of words at which half of it is reached.
 CACHE_SHARE, CACHE_WORDS = 0.2, 10
+#: How many occurrences of the word before the score without pairs weighs as
+#: much as; a document is scored with each, and without pairs.
+PAIR_PRIORS = (1, 10, 100, 1000)
 
 
 @dataclass
@@ -204,8 +210,32 @@ def _over_classes(words: list[bytes], counts: np.ndarray) -> np.ndarray:
     return np.bincount(places, counts, len(index)).astype(np.int64)[places]
 
 
-def _adapted(own: np.ndarray, scores: np.ndarray) -> float:
-    """log10 of the probability of the words ``own`` of one document, each
+def _pairs(texts: list[bytes]) -> np.ndarray:
+    """A digest for every token of all texts and the one before it; before the
+    first word of a text stands an end."""
+    return sequence_digests(np.concatenate([word_digests([b""]), *[word_digests(_tokens(t)) for t in texts]]), 2)
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among them."""
+    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[place]
+
+
+def _with_pairs(alone: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> float:
+    """log10 of the probability of a document from that of each token without
+    pairs, how often the token before it occurs and how often both do."""
+    totals, known = [alone.sum()], np.flatnonzero(pairs)
+    for k in PAIR_PRIORS:
+        total = alone + np.log10(k)
+        total[known] = np.log10(pairs[known] + 10 ** total[known])
+        totals.append((total - np.log10(before + k)).sum())
+    totals = np.array(totals)
+    return float(totals.max() + np.log10((10 ** (totals - totals.max())).mean()))
+
+
+def _adapted(own: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each of the words ``own`` of one document,
     mixed with how often the words before it were the same."""
     order = np.argsort(own, kind="stable")
     ranked = own[order]
@@ -217,7 +247,7 @@ def _adapted(own: np.ndarray, scores: np.ndarray) -> float:
     total = np.log10(1 - share) + scores[own]
     again = np.flatnonzero(before)
     total[again] = np.log10(10 ** total[again] + share[again] * before[again] / at[again])
-    return float(total.sum())
+    return total
 
 
 def _fit(counted: DataFrame) -> MixingModel:
@@ -330,10 +360,17 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
                 counts.update(_tokens(text, mark))
         words, bounds = _by_cell(list(counts), cells)
         numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-        used = [c for c in range(cells) if bounds[c] < bounds[c + 1]]
+        rows = [(c, b"\n".join(words[a:b]), numbers[a:b].tobytes())
+                for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        texts, held = column_bytes(table, text_col), table["_held"].to_pylist()
+        pairs, place = np.unique(_pairs(texts), return_inverse=True)
+        learned = np.repeat(np.logical_not(held), [len(t.split()) + 1 for t in texts])
+        numbers, bounds = np.bincount(place, learned, len(pairs)).astype(np.int64), cell_bounds(pairs, cells)
+        rows += [(cells + c, pairs[a:b].tobytes(), numbers[a:b].tobytes())
+                 for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        used, asked, counted = zip(*rows)
         return pa.table([pa.array([table[BUNDLE][0].as_py()] * len(used), pa.int32()), pa.array(used, pa.int32()),
-                         pa.array([b"\n".join(words[bounds[c]:bounds[c + 1]]) for c in used], pa.binary()),
-                         pa.array([numbers[bounds[c]:bounds[c + 1]].tobytes() for c in used], pa.binary())],
+                         pa.array(asked, pa.binary()), pa.array(counted, pa.binary())],
                         ["bundle", "cell", "words", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
@@ -344,7 +381,8 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
     folder = job_dir(spark, "language_scores")
     placed.groupBy(BUNDLE).applyInArrow(request, _REQUESTS).write.parquet(f"{folder}/requests")
     requests = spark.read.parquet(f"{folder}/requests")
-    requests.groupBy("cell").applyInArrow(count, "words binary, counts binary, tokens long, types long") \
+    about_words, about_pairs = requests.where(F.col("cell") < cells), requests.where(F.col("cell") >= cells)
+    about_words.groupBy("cell").applyInArrow(count, "words binary, counts binary, tokens long, types long") \
         .write.parquet(f"{folder}/words")
     counted = spark.read.parquet(f"{folder}/words")
     n, v = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("types")).first())
@@ -360,18 +398,33 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
                          pa.array([scores[p].tobytes() for p in np.split(places, ends)])],
                         [BUNDLE, "cell", "counts", "scores"])
 
+    def answer_pairs(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(b, np.uint64) for b in table["words"].to_pylist()]
+        _, places = np.unique(np.concatenate(asked), return_inverse=True)
+        counts = np.bincount(places, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)).astype(np.int64)
+        ends = np.cumsum([len(a) for a in asked])[:-1]
+        return pa.table([table["bundle"], table["cell"], pa.array([counts[p].tobytes() for p in np.split(places, ends)]),
+                         pa.array([b""] * len(asked))], [BUNDLE, "cell", "counts", "scores"])
+
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         texts, own_marks = column_bytes(left, text_col), marks_of(left)
         words, _ = _by_cell(list(set().union(*map(_tokens, texts, own_marks))), cells)
         right = right.sort_by("cell")
         counts = np.frombuffer(b"".join(right["counts"].to_pylist()), np.int64)
+        counts, pair_counts = counts[:len(words)], counts[len(words):]
+        _, pair_places = np.unique(_pairs(texts), return_inverse=True)
         base = np.log10((counts + 1) / (n + v + 1))
         scores = np.frombuffer(b"".join(right["scores"].to_pylist()))
         place = dict(zip(words, range(len(words))))
-        rows = []
+        rows, at = [], 0
         for text, mark, held in zip(texts, own_marks, left["_held"].to_pylist()):
             own = np.fromiter(map(place.__getitem__, _tokens(text, mark)), np.int64)
-            own_score = _adapted(own, scores) + class_scores[mark[0]]
+            pairs, last = pair_places[at:at + len(own)], np.roll(own, 1)
+            at += len(own)
+            before, both = counts[last], pair_counts[pairs]
+            if not held:  # only other texts tell what follows a word
+                before, both = before - _repeats(last), both - _repeats(pairs)
+            own_score = _with_pairs(_adapted(own, scores), before, both) + class_scores[mark[0]]
             rows.append((held, len(own), int((counts[own] > 0).sum()), n, float(base[own].sum()), own_score,
                          -own_score / np.log10(2) / (len(text) + 1)))
         left = left.drop_columns([BUNDLE, "_held"])
@@ -380,8 +433,9 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
         return left
 
     schema = with_fields(placed.drop(BUNDLE, "_held"), **added)
-    answers = requests.groupBy("cell").applyInArrow(
-        answer, f"{BUNDLE} int, cell int, counts binary, scores binary")
+    kind = f"{BUNDLE} int, cell int, counts binary, scores binary"
+    answers = about_words.groupBy("cell").applyInArrow(answer, kind).unionByName(
+        about_pairs.groupBy("cell").applyInArrow(answer_pairs, kind))
     return placed.groupBy(BUNDLE).cogroup(answers.groupBy(BUNDLE)).applyInArrow(score, schema)
 
 

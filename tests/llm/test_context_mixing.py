@@ -48,6 +48,17 @@ def test_odd_rows(spark):
     assert score_texts(docs, F.lit(True), class_col="text").count() == len(rows)
 
 
+def test_order_of_words_counts(spark):
+    def text(start, step):
+        return " ".join(f"w{(start + i * step) % 50}" for i in range(50))
+
+    rows = [(i, text(i, 1), False) for i in range(40)] + [(40, text(45, 1), True), (41, text(45, 7), True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("held")).collect()}
+    assert got[40] > got[41] + 20
+    assert abs(got[0] - got[40]) < 5
+
+
 @pytest.fixture(scope="module")
 def scored(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
