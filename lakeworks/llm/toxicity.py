@@ -13,7 +13,8 @@ ordinary prose; so the dictionaries are filled from document frequencies
 instead, counted by class over all labelled texts.  A window is one word: an
 insult never straddles two windows, and equal ones are compressed once.  It is
 set between two phrases that both dictionaries hold, without which zstandard
-would store such short texts unchanged."""
+would store such short texts unchanged, and written in UTF-16, where a known
+word saves enough bytes to stand out."""
 
 from __future__ import annotations
 
@@ -43,7 +44,8 @@ MOST_SAVED = 9
 LEVEL = 9
 #: Windows whose savings a worker remembers.
 REMEMBERED = 300_000
-_LEAD, _TAIL = b" it is said that we read: ", b" and so on."
+_ENCODING = "utf-16-le"
+_LEAD, _TAIL = (t.encode(_ENCODING) for t in (" it is said that we read: ", " and so on."))
 # Letters, apostrophes and all bytes beyond ASCII make up words.
 _CLEAN = bytes(b if 97 <= b <= 122 or b >= 128 or b == 39 else 32 for b in range(256))
 
@@ -58,8 +60,8 @@ def _lean(toxic: Column, ordinary: Column, n_toxic: int, n_ordinary: int) -> Col
 def _content(parts: list[str], limit: int) -> bytes:
     """The first parts that fit into ``limit`` bytes, the first one last: what
     is nearest to the end is cheapest to refer to."""
-    sizes = np.cumsum([len(p.encode()) for p in parts])
-    return "".join(reversed(parts[:np.searchsorted(sizes, limit, side="right")])).encode()
+    sizes = np.cumsum([len(p.encode(_ENCODING)) for p in parts])
+    return "".join(reversed(parts[:np.searchsorted(sizes, limit, side="right")])).encode(_ENCODING)
 
 
 def train_dictionaries(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> tuple[bytes, bytes]:
@@ -109,7 +111,7 @@ class WindowSavings:
     def learn(self, windows: set[bytes]) -> None:
         ordinary, toxic = (c.compress for c in self.compressors)
         for w in windows:
-            text = b"%b %b %b" % (_LEAD, w, _TAIL)
+            text = _LEAD + f" {w.decode()} ".encode(_ENCODING) + _TAIL
             self.memo[w] = min(max(len(ordinary(text)) - len(toxic(text)), 0), MOST_SAVED)
 
     def histograms(self, texts: list[bytes]) -> np.ndarray:
