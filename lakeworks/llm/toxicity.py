@@ -10,7 +10,7 @@ probabilities.
 
 zstandard's own trainer keeps what is frequent, and most of a toxic text is
 ordinary prose; so the dictionaries are filled from document frequencies
-instead, counted by class over all labelled texts.  A window is one word: an
+instead, counted by class over the labelled texts.  A window is one word: an
 insult never straddles two windows, and equal ones are compressed once.  It is
 set between two phrases that both dictionaries hold, without which zstandard
 would store such short texts unchanged, and written in UTF-16, where a known
@@ -42,6 +42,8 @@ ORDINARY_BYTES, PASSAGE_BYTES = 10_000, 5_500
 #: Saved bytes are told apart up to here.
 MOST_SAVED = 9
 LEVEL = 9
+#: Labelled documents of each class that fill the dictionaries at most.
+LABELS_EACH = 20_000
 #: Windows whose savings a worker remembers.
 REMEMBERED = 300_000
 _ENCODING = "utf-16-le"
@@ -163,13 +165,14 @@ def window_features(docs: DataFrame, dictionaries: tuple[bytes, bytes], id_col:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", threshold: float = 0.3) -> DataFrame:
+                    label_col: str = "toxic", threshold: float = 0.3, labels_each: int = LABELS_EACH) -> DataFrame:
     """Score every document: ``id_col``, ``score`` (double, 0 to 1) and
     ``predicted`` (int, 1 from ``threshold`` on).
 
     ``labels`` holds ids with ``label_col`` 0 or 1; give only those to learn
-    from.  Three quarters of them fill the dictionaries, the rest fit the
-    model.  Labels that are null or without a document are left out.  A null
+    from.  Three quarters of them, but at most ``labels_each`` of a class (drawn
+    by a hash of the id), fill the dictionaries, and the last quarter
+    fits the model.  Labels that are null or without a document are left out.  A null
     text is the empty text and gets a score like any other; repeated rows get
     equal ones.  Without labels of both classes in either part, every score is
     the share of toxic labels, or 0 without labels."""
@@ -182,7 +185,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         scored = docs.select(id_col, F.lit(float(share)).alias("score"))
     else:
         texts = docs.select(id_col, F.col(text_col).alias("_text"))
-        dictionaries = train_dictionaries(texts.join(told.where("not _fits"), id_col), "_text", "_label")
+        drawn = [told.where(~F.col("_fits") & (F.col("_label") == label)).orderBy(F.xxhash64(F.lit(label), id_col))
+                 .limit(labels_each) for label in (0, 1)]
+        labelled = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), id_col)  # bounded, so texts stay in place
+        dictionaries = train_dictionaries(labelled, "_text", "_label")
         folder = job_dir(spark, "window_features")
         window_features(docs, dictionaries, id_col, text_col).write.parquet(folder)
         described = spark.read.parquet(folder).select(id_col, array_to_vector("features").alias("features"))
