@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.llm.word_bpe import WordBpe, read_tokenizer, text_groups, worker_encoder
-from lakeworks.llm.words import column_bytes, corpus_bytes, ready_for_texts, with_fields
+from lakeworks.llm.words import column_bytes, corpus_bytes, keeping_columns, ready_for_texts, with_fields
+from lakeworks.session import job_dir
 from lakeworks.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -98,6 +99,7 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int],
     return sequence, offset
 
 
+@keeping_columns("_group")
 def pack_pieces(pieces: DataFrame, groups: int, max_tokens: int = SEQUENCE_TOKENS,
                 max_pieces: int | None = None, max_attention: int | None = None,
                 weights: tuple[float, float, float] = (1.0, 0.01, 0.01)) -> DataFrame:
@@ -132,9 +134,18 @@ def pack_pieces(pieces: DataFrame, groups: int, max_tokens: int = SEQUENCE_TOKEN
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer_file: str | None = None, with_ids: bool = True) -> DataFrame:
     """Tokenize, cut and pack documents: the columns of ``token_pieces`` with
-    the place of each piece."""
+    the place of each piece.
+
+    Token ids take no part in packing: pieces with ids are stored once, packed
+    by their lengths alone, and the places joined to them."""
     groups = max(1, round(corpus_bytes(docs, text_col) / GROUP_BYTES))
-    return pack_pieces(token_pieces(docs, id_col, text_col, tokenizer_file, with_ids=with_ids), groups)
+    pieces = token_pieces(docs, id_col, text_col, tokenizer_file, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, groups)
+    folder, key = job_dir(docs.sparkSession, "token_pieces"), f"{id_col}_piece"
+    pieces.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    stored = docs.sparkSession.read.parquet(folder)
+    return stored.join(pack_pieces(stored.select(key, "length"), groups).drop("length"), key).drop(key)
 
 
 def run_pack_documents(spark, data_dir: str) -> DataFrame:

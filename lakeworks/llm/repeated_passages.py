@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.word_bpe import text_groups
 from lakeworks.llm.words import (BUNDLE, cell_bounds, cell_edges, column_bytes, corpus_bytes, in_bundles,
-                                 ready_for_texts, sequence_digests, share_count, with_fields,
-                                 word_digests)
+                                 keeping_columns, ready_for_texts, sequence_digests, share_count,
+                                 with_fields, word_digests)
 from lakeworks.sources.tables import read_table
 
 WINDOW = 35
@@ -132,6 +132,7 @@ def _cell_of(runs: np.ndarray, cells: int) -> np.ndarray:
     return (np.searchsorted(cell_edges(cells), runs, side="right") - 1).astype(np.uint64)
 
 
+@keeping_columns(BUNDLE)
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text",
                              window: int = WINDOW) -> DataFrame:
     """Remove from ``text_col`` each word covered by ``window`` consecutive

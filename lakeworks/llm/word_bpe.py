@@ -16,7 +16,7 @@ import tiktoken
 import tokenizers
 
 #: Chunks a worker remembers, about 200 bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 _END = b"\n"  # never inside a chunk: marks the end of a word
 _CUT = b"\xff" * 4  # never the bytes of an id: parts the ids of chunks
 # The vocabulary's word pattern spelled out for characters below U+0250, which

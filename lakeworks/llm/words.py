@@ -13,7 +13,8 @@ come back to the bundles."""
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,19 @@ def with_fields(df: DataFrame, **added: str) -> T.StructType:
     return schema
 
 
+def keeping_columns(*names: str) -> Callable:
+    """For operators on a table that use columns called ``names`` inside: a
+    column of the caller with such a name is set aside and comes back."""
+    def guard(operator: Callable) -> Callable:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            moved = {n: n + "_" * max(map(len, docs.columns)) for n in names if n in docs.columns}
+            out = operator(docs.withColumnsRenamed(moved), *args, **kwargs)
+            return out.withColumnsRenamed({v: k for k, v in moved.items()})
+        return run
+    return guard
+
+
 def word_digests(words: list[bytes]) -> np.ndarray:
     """A 64-bit digest per word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

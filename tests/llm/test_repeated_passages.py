@@ -54,6 +54,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_clashing_column_stays(spark):
+    docs = spark.createDataFrame([("a b", "mine")], "text string, _bundle string")
+    assert remove_repeated_passages(docs).first().asDict() == {"text": "a b", "_bundle": "mine", "n_words": 2,
+                                                               "n_removed": 0}
+
+
 def test_whole_table(spark, sf001):
     import hashlib
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()]

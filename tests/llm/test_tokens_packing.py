@@ -95,6 +95,21 @@ def test_pack_under_every_capacity(spark):
     assert pack_documents(odd.limit(0)).collect() == []
 
 
+def test_packed_ids_are_those_of_the_text(spark, library):
+    texts = ["", "one two", "word " * 9000, "one two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(docs).collect()
+    check_places(rows)
+    for i, text in enumerate(texts):
+        own = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
+        assert b"".join(b for _, b in own) == np.array(ids(library, text) + [1], "<u4").tobytes()
+
+
+def test_clashing_column_stays(spark):
+    pieces = spark.createDataFrame([(5, "mine")], "length long, _group string")
+    assert pack_pieces(pieces, 1).first().asDict() == {"length": 5, "_group": "mine", "sequence_id": 0, "offset": 0}
+
+
 def test_crossing_tokens_go_to_the_larger_part():
     starts, ends = np.array([0, 4, 8, 10]), np.array([4, 8, 10, 12])
     assert attribute(starts, ends, [(0, 5), (5, 9), (9, 10)]).tolist() == [1, 2, 0, 1]
