@@ -1,12 +1,13 @@
 """Recommender jobs over explicit movie ratings: pairwise similarity,
-neighbours of one movie and of every movie, and rating splits for offline
-evaluation."""
+neighbours of one movie and of every movie, recommendations per user, and
+rating splits and errors for offline evaluation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.recommend import neighbours, predict_ratings, recommend_items
 from lakeworks.operators.similarity import (item_similarity, latest_ratings, similar_items_all,
                                             similar_to_item)
 from lakeworks.operators.splits import block_folds, per_user_holdout
@@ -74,6 +75,25 @@ SELECT user_id, movie_id, rating, rated_at,
 FROM s"""
 
 
+_NEIGHBOURS = """near AS (
+  SELECT movie1 AS movie_id, movie2 AS neighbour, score FROM sim WHERE score > 0.97 AND co_raters > 50
+  UNION ALL
+  SELECT movie2, movie1, score FROM sim WHERE score > 0.97 AND co_raters > 50)"""
+
+RECOMMEND_MOVIES_SQL = f"""WITH {_KEPT},
+{_SIMILARITY},
+{_NEIGHBOURS},
+p AS (
+  SELECT k.user_id, n.neighbour AS movie_id, round(sum(n.score * k.rating) / sum(n.score), 6) AS predicted_rating,
+         count(*) AS support
+  FROM kept k JOIN near n USING (movie_id) GROUP BY 1, 2),
+r AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY predicted_rating DESC, support DESC, movie_id)
+                       AS INTEGER) AS rank, movie_id, predicted_rating, support
+  FROM p ANTI JOIN kept USING (user_id, movie_id))
+SELECT * FROM r WHERE rank <= 10"""
+
+
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movie_ratings").select(*RATING_COLUMNS)
 
@@ -120,24 +140,67 @@ def run_per_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, sto
 
 
 def fold_sets(spark: SparkSession, path: str, fold: int) -> tuple[DataFrame, DataFrame]:
-    """(base, test) of one fold of a fold table written by
-    :func:`run_block_folds`; both read only the partitions they need."""
-    folds = spark.read.parquet(path)
-    return folds.where(F.col("fold") != fold), folds.where(F.col("fold") == fold)
+    """(base, test) tables of one fold written by :func:`run_block_folds`."""
+    return tuple(spark.read.parquet(f"{path}/set=fold{fold}_{part}") for part in ("base", "test"))
+
+
+def in_every_fold(folds: DataFrame, k: int) -> DataFrame:
+    """Each row once per fold, as ``part`` 'test' of its own fold and 'base' of
+    the others."""
+    number = F.explode(F.sequence(F.lit(1), F.lit(k))).alias("in_fold")
+    part = F.when(F.col("in_fold") == F.col("fold"), "test").otherwise("base")
+    return folds.select("*", number).withColumn("part", part)
 
 
 def run_block_folds(spark: SparkSession, data_dir: str, k: int = 5,
                     target: str | None = None) -> DataFrame:
-    """Five contiguous folds in time order.  The ratings are written once,
-    partitioned by fold; each fold's test table is its partition and its base
-    table the other partitions, registered as views ratings_fold<i>_test and
-    ratings_fold<i>_base."""
+    """Five contiguous folds in time order.  Each fold's base and test set is
+    written as a table of its own, ``<target>/set=fold<i>_base`` and
+    ``..._test``, in one pass; returns all rows with their fold."""
     target = target or job_dir(spark, "block_folds")
     folds = block_folds(read_ratings(spark, data_dir), ["rated_at", "user_id", "movie_id", "rating"],
                         k)
-    folds.write.mode("overwrite").partitionBy("fold").parquet(target)
-    for i in range(1, k + 1):
-        base, test = fold_sets(spark, target, i)
-        base.createOrReplaceTempView(f"ratings_fold{i}_base")
-        test.createOrReplaceTempView(f"ratings_fold{i}_test")
-    return spark.read.parquet(target).select(*RATING_COLUMNS, F.col("fold").cast("int"))
+    in_every_fold(folds, k).withColumn("set", F.concat(F.lit("fold"), "in_fold", F.lit("_"), "part")) \
+        .drop("in_fold", "part").write.mode("overwrite").partitionBy("set").parquet(target)
+    tests = spark.read.parquet(target).where(F.col("set").endswith("_test"))
+    return tests.select(*RATING_COLUMNS, F.col("fold").cast("int"))
+
+
+def run_recommend_movies(spark: SparkSession, data_dir: str, min_score: float = 0.97,
+                         min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """Every user's ten unseen movies with the highest predicted rating."""
+    ratings = read_ratings(spark, data_dir)
+    pairs = neighbours(item_similarity(ratings, min_raters=min_pairs + 1), min_score, min_pairs)
+    return recommend_items(latest_ratings(ratings), pairs, k)
+
+
+def recommender_errors(folds: DataFrame, k: int = 5, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:
+    """Errors of predicted ratings per fold, each predicted from the rows of
+    the other folds alone.
+
+    All folds are computed side by side: a rating is sent to every fold, and
+    users and movies carry the fold in their key, so that ratings of different
+    folds never meet."""
+    spark = folds.sparkSession
+    folder = job_dir(spark, "fold_ratings")
+    keyed = [F.struct("in_fold", c).alias(c) for c in ("user_id", "movie_id")]
+    in_every_fold(folds, k).select("part", *keyed, "rating", "rated_at").write.partitionBy("part").parquet(folder)
+    rows = spark.read.parquet(folder)
+    base, test = (latest_ratings(rows.where(F.col("part") == part)) for part in ("base", "test"))
+    pairs = neighbours(item_similarity(rows.where("part = 'base'"), min_raters=min_pairs + 1), min_score, min_pairs)
+    predicted = predict_ratings(test.withColumnRenamed("rating", "real"), base, pairs)
+    fold = F.col("user_id.in_fold").alias("fold")
+    means = base.groupBy(fold).agg(F.avg("rating").alias("mean"))
+    error, plain = F.col("real") - F.col("predicted_rating"), F.col("real") - F.col("mean")
+    errors = predicted.withColumn("fold", fold).join(F.broadcast(means), "fold").groupBy("fold").agg(
+        F.count("*").alias("predicted"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
+    return test.groupBy(fold).agg(F.count("*").alias("test_ratings")).join(errors, "fold", "left").select(
+        F.col("fold").cast("int"), "test_ratings", F.coalesce("predicted", F.lit(0).cast("long")).alias("predicted"),
+        "rmse", "mae", "baseline_rmse")
+
+
+def run_recommender_fold_errors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cross-validate the recommender over contiguous folds in time order."""
+    folds = block_folds(read_ratings(spark, data_dir), ["rated_at", "user_id", "movie_id", "rating"], k)
+    return recommender_errors(folds, k)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from lakeworks.functions.logs import parse_access_log
 from lakeworks.operators.marts import payment_dimension
+from lakeworks.operators.sessions import host_visits
 from lakeworks.plans.taxi import read_trips
 from lakeworks.session import job_dir
 from lakeworks.sources.tables import (LOG_LINE_SCHEMA, TRIP_COLUMNS, TRIP_MESSAGE_SCHEMA,
@@ -104,6 +105,33 @@ def run_parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", parse_access_log("line").alias("p")).select("line_id", "p.*")
 
 
+HOST_VISITS_SQL = r"""WITH lines AS (SELECT DISTINCT line FROM log_lines),
+m AS (
+  SELECT regexp_extract(line, '^(\S+) \S+ \S+ \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2})\] "(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)$',
+                        ['host', 'at', 'sign', 'hh', 'mm', 'method', 'endpoint']) AS f
+  FROM lines),
+h AS (
+  SELECT f.host, f.endpoint, try_strptime(f.at, '%d/%b/%Y:%H:%M:%S')
+         - to_minutes(CAST(f.sign || '1' AS INT) * (CAST(f.hh AS INT) * 60 + CAST(f.mm AS INT))) AS event_time
+  FROM m WHERE f.host != '' AND try_strptime(f.at, '%d/%b/%Y:%H:%M:%S') IS NOT NULL),
+s AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM h WINDOW w AS (PARTITION BY host ORDER BY event_time)),
+v AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY host ORDER BY event_time, opens DESC ROWS UNBOUNDED PRECEDING) AS visit
+  FROM s)
+SELECT host, min(event_time), date_diff('second', min(event_time), max(event_time)), count(*), count(DISTINCT endpoint),
+       count(*) * 60 / nullif(date_diff('second', min(event_time), max(event_time)), 0)
+FROM v GROUP BY host, visit"""
+
+
+def run_host_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of every host in the access log; a line delivered again counts once."""
+    lines = read_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA).select("line").distinct()
+    hits = lines.select(parse_access_log("line").alias("p")).select("p.*").where("host is not null")
+    return host_visits(hits, 60 * gap_minutes)
+
+
 def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None = None,
                          size: str = "30 seconds", slide: str = "10 seconds",
                          max_files_per_trigger: int = MAX_FILES) -> DataFrame:

@@ -49,11 +49,14 @@ def test_holdout_splits_every_row_once(spark, sf001):
     assert small.where((F.col("n") > 10) & (F.col("t") != 10)).count() == 0
 
 
-def test_fold_sizes_differ_by_at_most_one(spark, sf001):
-    folds = movies.run_block_folds(spark, sf001)
+def test_fold_sizes_differ_by_at_most_one(spark, sf001, scratch):
+    target = f"{scratch}/folds"
+    folds = movies.run_block_folds(spark, sf001, target=target)
     sizes = sorted((r.fold, r["count"]) for r in folds.groupBy("fold").count().collect())
     counts = [c for _, c in sizes]
     assert [f for f, _ in sizes] == [1, 2, 3, 4, 5]
     assert max(counts) - min(counts) <= 1 and counts == sorted(counts, reverse=True)
-    assert spark.table("ratings_fold2_base").count() + spark.table("ratings_fold2_test").count() \
-        == sum(counts)
+    for fold in range(1, 6):  # ten stored tables, which any later session can read
+        base, test = movies.fold_sets(spark.newSession(), target, fold)
+        assert base.where(f"fold = {fold}").count() == 0 and test.where(f"fold != {fold}").count() == 0
+        assert (base.count(), test.count()) == (sum(counts) - counts[fold - 1], counts[fold - 1])
