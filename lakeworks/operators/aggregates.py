@@ -167,3 +167,49 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None, exact: bool
                          F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
                          F.coalesce("distinct_values", F.lit(0)).cast("bigint")
                          .alias("distinct_values")))
+
+
+def cohort_retention(events: DataFrame, key: str, date: str, value: str) -> DataFrame:
+    """Per month of the first event of a ``key`` (its cohort) and month since:
+    the cohort's size, how many of it came back, their percentage and the sum of
+    ``value``.  Months without events are included, up to the last one overall."""
+    monthly = events.groupBy(key, F.trunc(date, "month").alias("month")).agg(F.sum(value).alias("revenue"))
+    placed = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy(key)))
+    since = F.months_between("month", "cohort").cast("int").alias("month_offset")
+    cells = placed.groupBy("cohort", since).agg(F.count("*").alias("active"), F.sum("revenue").alias("revenue"),
+                                                F.max("month").alias("month"))
+    cohorts = cells.groupBy("cohort").agg(F.max(F.when(F.col("month_offset") == 0, F.col("active"))).alias("customers"))
+    last = cells.agg(F.max("month").alias("last"))
+    months = F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("month_offset")
+    grid = cohorts.crossJoin(F.broadcast(last)).select("cohort", "customers", months)  # one row joined to all
+    active = F.coalesce("active", F.lit(0).cast("long"))
+    return grid.join(cells.drop("month"), ["cohort", "month_offset"], "left").select(
+        "cohort", "month_offset", "customers", active.alias("active"),
+        (100.0 * active / F.col("customers")).alias("retention_pct"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def pairs_together(rows: DataFrame, group: str, item: str, block: int = 400) -> DataFrame:
+    """Pairs of different items found in the same groups: ``item1`` before
+    ``item2``, the groups that hold ``both``, ``groups1``, ``groups2`` and the
+    ``lift`` over chance.  Rows without an item or a group are left out.
+
+    A group's items are dealt to blocks of about ``block`` and each pair of
+    blocks is matched on its own, so that one huge group is many small tasks."""
+    held = rows.select(F.col(group).alias("group"), F.col(item).alias("item")).dropna().distinct()
+    counts = held.groupBy("item").agg(F.count("*").alias("groups"))
+    total = held.agg(F.count_distinct("group").alias("total"))
+    large = held.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > block)
+    blocks = F.coalesce(F.ceil(F.col("size") / block), F.lit(1)).cast("int")
+    dealt = held.join(large, "group", "left").select(
+        "group", "item", blocks.alias("blocks"), F.pmod(F.xxhash64("item"), blocks).cast("int").alias("own")) \
+        .select("group", "item", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    first = dealt.select("group", F.col("own").alias("a"), F.col("other").alias("b"), F.col("item").alias("item1"))
+    second = dealt.select("group", F.col("other").alias("a"), F.col("own").alias("b"), F.col("item").alias("item2"))
+    pairs = first.join(second, ["group", "a", "b"]).where("item1 < item2").groupBy("item1", "item2") \
+        .agg(F.count("*").alias("both"))
+    return pairs.join(counts.withColumnsRenamed({"item": "item1", "groups": "groups1"}), "item1") \
+        .join(counts.withColumnsRenamed({"item": "item2", "groups": "groups2"}), "item2") \
+        .crossJoin(F.broadcast(total)).select(
+            "item1", "item2", "both", "groups1", "groups2",
+            (F.col("both").cast("double") * F.col("total") / (F.col("groups1").cast("double") * F.col("groups2")))
+            .alias("lift"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.numeric import format_percent, percent_half_up
-from lakeworks.operators.aggregates import (correlation_matrix, duplicate_counts, month_index,
-                                            period_growth, share_of_total, term_frequencies,
+from lakeworks.operators.aggregates import (cohort_retention, correlation_matrix, duplicate_counts,
+                                            month_index, pairs_together, period_growth, share_of_total, term_frequencies,
                                             time_histogram, time_span, top_n, top_n_per_group)
 from lakeworks.operators.quantiles import box_stats, describe_columns, exact_quantiles
 from lakeworks.operators.relational import complete_rows, sample_rows, sigma_outliers
@@ -247,6 +247,19 @@ def run_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(clean_lines(spark, data_dir), CORRELATION_COLUMNS)
 
 
+def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning customers and their revenue in each month after their first."""
+    return cohort_retention(clean_lines(spark, data_dir), "customer_id", "dt", "revenue")
+
+
+def run_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs found in the same orders, with their lift."""
+    lines = clean_lines(spark, data_dir)
+    pairs = pairs_together(lines.where("product is not null"), "order_id", "product")
+    return pairs.withColumnsRenamed({"item1": "product1", "item2": "product2", "both": "orders_together",
+                                     "groups1": "orders1", "groups2": "orders2"})
+
+
 def run_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     products = parsed_lines(read_lines(spark, data_dir)).select("product") \
         .where(F.col("product").isNotNull()).distinct()

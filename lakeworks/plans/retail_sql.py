@@ -254,3 +254,22 @@ SELECT product,
        CASE WHEN sp > 0 THEN (mean_price - mp) / sp ELSE 0 END AS mean_price_z,
        CASE WHEN sw > 0 THEN (weekend_lines - mw) / sw ELSE 0 END AS weekend_lines_z
 FROM pf, s"""
+
+COHORT_RETENTION_SQL = WITH_CLEAN + """, m AS (
+  SELECT customer_id, date_trunc('month', dt) AS month, sum(revenue) AS revenue FROM clean GROUP BY 1, 2),
+p AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM m),
+c AS (SELECT cohort, count(DISTINCT customer_id) AS customers FROM p GROUP BY 1),
+g AS (SELECT cohort, customers, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM m)) + 1)) AS k FROM c)
+SELECT CAST(g.cohort AS DATE), CAST(k AS INTEGER), customers, count(p.customer_id), 100.0 * count(p.customer_id) / customers,
+       coalesce(sum(p.revenue), 0)
+FROM g LEFT JOIN p ON p.cohort = g.cohort AND date_diff('month', p.cohort, p.month) = k
+GROUP BY 1, 2, 3"""
+
+BOUGHT_TOGETHER_SQL = WITH_CLEAN + """, h AS (SELECT DISTINCT order_id, product FROM clean WHERE product IS NOT NULL),
+n AS (SELECT product, count(*) AS orders FROM h GROUP BY 1),
+b AS (
+  SELECT a.product AS product1, b.product AS product2, count(*) AS orders_together
+  FROM h a JOIN h b ON a.order_id = b.order_id AND a.product < b.product GROUP BY 1, 2)
+SELECT product1, product2, orders_together, x.orders, y.orders,
+       orders_together * (SELECT count(DISTINCT order_id) FROM h) / (x.orders * y.orders)
+FROM b JOIN n x ON x.product = product1 JOIN n y ON y.product = product2"""

@@ -19,6 +19,7 @@ from lakeworks.session import job_dir, work_root
 from lakeworks.sources.sinks import (load_partitioned_fact, materialize_mart, refresh_mart,
                                      write_lines)
 from lakeworks.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, read_table
+from lakeworks.sources.text import LOSSLESS, ingest_files
 
 MART_COLUMNS = ["payment_type", "pickup_date", "tips_average_amount", "trips_total",
                 "passengers_total"]
@@ -196,6 +197,12 @@ def run_fare_tree(spark: SparkSession, data_dir: str, depth: int = 6, seed: int
     return model.transform(split.where("split = 'test'")).select(*features, "fare_amount", "prediction")
 
 
+def land_trip_files(spark: SparkSession, folder: str, pattern: str, target: str) -> DataFrame:
+    """Land the delimited trip files whose names match ``pattern`` as a typed
+    table at ``target``.  Landing the same files again gives the same table."""
+    return ingest_files(spark, folder, pattern, TRIP_SCHEMA, target, table="landing.trip_files", options=LOSSLESS)
+
+
 def run_load_trip_fact(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the raw trips, read with the declared schema, into a fact table
     partitioned by pickup date at ``target`` (a new folder apart from the raw

@@ -7,6 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeworks.sources.sinks import external_table
+
+#: Settings under which text read back equals the text written: quotes are
+#: doubled, quoted line breaks and spaces belong to the value, an empty text is
+#: quoted and a null is not, and times carry microseconds.
+LOSSLESS = {"escape": '"', "multiLine": "true", "lineSep": "\n", "nullValue": "",
+            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
                    encoding: str = "UTF-8", header: bool = False,
@@ -32,10 +40,17 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
 
 
 def ingest_files(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                 target: str, sep: str = ",", header: bool = True) -> DataFrame:
+                 target: str, sep: str = ",", header: bool = True, table: str = "landing.text_files",
+                 options: dict | None = None) -> DataFrame:
     """Land every file of ``folder`` whose name matches ``pattern`` as one
-    Parquet table at ``target``, typed by ``schema``; returns the table."""
-    df = (spark.read.schema(schema).option("header", header).option("sep", sep)
-          .option("pathGlobFilter", pattern).option("recursiveFileLookup", True).csv(folder))
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    Parquet table at ``target``, typed by ``schema``; returns the table.
+
+    The text files are named in place as ``table`` and read once.  A value that
+    does not fit its type stops the load instead of turning null.  With the
+    options of ``LOSSLESS`` records may span lines; such a file is read by one
+    task, and its rows are spread again before they are written."""
+    settings = {"header": str(header).lower(), "sep": sep, "mode": "FAILFAST", "pathGlobFilter": pattern,
+                "recursiveFileLookup": "true", **(options or {})}
+    landed = external_table(spark, *table.split("."), folder, "csv", schema, settings)
+    landed.hint("rebalance").write.mode("overwrite").parquet(target)
+    return spark.read.schema(schema).parquet(target)
