@@ -4,7 +4,10 @@ file matching a pattern as one table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.sources.sinks import external_table
@@ -45,12 +48,17 @@ def ingest_files(spark: SparkSession, folder: str, pattern: str, schema: T.Struc
     """Land every file of ``folder`` whose name matches ``pattern`` as one
     Parquet table at ``target``, typed by ``schema``; returns the table.
 
-    The text files are named in place as ``table`` and read once.  A value that
+    The text files are named in place as ``table`` and read once.  An empty
+    text in quotes stays apart from a null: the reader takes both for null unless
+    told a word for the empty one, which is put back here.  A value that
     does not fit its type stops the load instead of turning null.  With the
     options of ``LOSSLESS`` records may span lines; such a file is read by one
     task, and its rows are spread again before they are written."""
-    settings = {"header": str(header).lower(), "sep": sep, "mode": "FAILFAST", "pathGlobFilter": pattern,
+    empty = f"empty-{uuid.uuid4().hex}"
+    settings = {"emptyValue": empty, "header": str(header).lower(), "sep": sep, "mode": "FAILFAST", "pathGlobFilter": pattern,
                 "recursiveFileLookup": "true", **(options or {})}
     landed = external_table(spark, *table.split("."), folder, "csv", schema, settings)
-    landed.hint("rebalance").write.mode("overwrite").parquet(target)
+    texts = {f.name: F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name))
+             for f in schema if isinstance(f.dataType, T.StringType)}
+    landed.withColumns(texts).hint("rebalance").write.mode("overwrite").parquet(target)
     return spark.read.schema(schema).parquet(target)
