@@ -121,6 +121,8 @@ def connected(links: DataFrame, folder: str, name: str) -> DataFrame:
         if state == known:
             break
         known = state
+    else:
+        raise RuntimeError("the classes of near-duplicates did not settle")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("class"))).distinct()
 
