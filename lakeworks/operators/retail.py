@@ -14,6 +14,7 @@ from lakeworks.functions.calendar import calendar_features, parse_timestamp, sea
 from lakeworks.functions.text import keyword_matches, normalize_text
 from lakeworks.operators.relational import (drop_groups_over_limit, groups_over_limit,
                                             keep_latest, trim_outliers)
+from lakeworks.session import job_dir
 
 CLEAN_COLUMNS = ["ts", "customer_id", "order_id", "product", "quantity", "price", "revenue",
                  "dt", "year", "month", "week", "weekday", "hour", "weekend", "season", "category"]
@@ -83,9 +84,14 @@ def heavy_customers(lines: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def clean_retail_lines(lines: DataFrame, rules: DataFrame, order_limit: int = 3) -> DataFrame:
-    """The cleaned order lines with revenue, calendar, season and category."""
-    kept = drop_groups_over_limit(without_quantity_outliers(lines), "customer_id", "order_id",
-                                  order_limit)
+    """The cleaned order lines with revenue, calendar, season and category.
+
+    The latest revisions are stored first: bounds, heavy customers and
+    categories all come from them, and the raw lines are not read again."""
+    folder = job_dir(lines.sparkSession, "order_revisions")
+    latest_revisions(lines).write.parquet(folder)
+    trimmed = trim_outliers(lines.sparkSession.read.parquet(folder), "quantity", 3.0, "upper")
+    kept = drop_groups_over_limit(trimmed, "customer_id", "order_id", order_limit)
     enriched = calendar_features(kept.withColumn("revenue", F.col("quantity") * F.col("price")),
                                  "ts")
     enriched = enriched.withColumn("season", season("month"))

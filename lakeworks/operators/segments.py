@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import work_root
 
+#: Steps after which segments that do not settle are reported.
+MAX_STEPS = 300
+
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z",
                 keep: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +56,7 @@ def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2,
     current = model.transform(vec).select(id_col, *cols, F.col("_seg").cast("int").alias("_seg"))
     work_root(spark)
     current = current.checkpoint()
-    while True:
+    for _ in range(MAX_STEPS):
         means = current.groupBy("_seg").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         if len(means) < k:
             break
@@ -66,6 +69,8 @@ def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2,
         if moved == 0:
             break
         current = nxt.select(id_col, *cols, F.col("_new").alias("_seg")).checkpoint()
+    else:
+        raise RuntimeError(f"entities still move between segments after {MAX_STEPS} steps")
     sizes = current.groupBy("_seg").agg(F.count(F.lit(1)).alias("_n"))
     # k rows only: numbering them in one window is cheap
     ranks = sizes.select("_seg", (F.row_number().over(Window.orderBy(F.desc("_n"), "_seg")) - 1)

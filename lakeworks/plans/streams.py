@@ -35,6 +35,8 @@ RUN_ONCE = {"availableNow": True}
 # Files read per micro-batch unless a job is told otherwise: enough to keep a
 # cluster busy, and a bound on what one batch holds.
 MAX_FILES = 1000
+# Messages are capped by size: a backlog of many records becomes several batches.
+MAX_BYTES = 256 << 20
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +75,13 @@ def run_publish_trip_messages(spark: SparkSession, data_dir: str, target: str |
 
 
 def run_weekly_payment_mart_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                   max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                                   max_bytes_per_trigger: int = MAX_BYTES) -> DataFrame:
     """Run the live payment mart over the whole topic and return the last
     published snapshot.  State and offsets live in the checkpoint under
     ``work``, so running again resumes without recounting."""
     work = work or job_dir(spark, "payment_mart_stream")
     messages = stream_table(spark, data_dir, "trip_messages", TRIP_MESSAGE_SCHEMA,
-                            max_files_per_trigger)
+                            max_bytes_per_trigger=max_bytes_per_trigger)
     mart = stream_payment_mart(messages, payment_dimension(spark))
     # one row per payment name and week: a snapshot is always small
     query = publish_snapshots(mart, f"{work}/snapshots", f"{work}/checkpoint", "complete", RUN_ONCE,
@@ -89,11 +91,11 @@ def run_weekly_payment_mart_stream(spark: SparkSession, data_dir: str, work: str
 
 
 def run_archive_trip_messages(spark: SparkSession, data_dir: str, work: str | None = None,
-                              max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                              max_bytes_per_trigger: int = MAX_BYTES) -> DataFrame:
     """Archive decoded messages batch by batch and return the archive."""
     work = work or job_dir(spark, "trip_archive")
     messages = stream_table(spark, data_dir, "trip_messages", TRIP_MESSAGE_SCHEMA,
-                            max_files_per_trigger)
+                            max_bytes_per_trigger=max_bytes_per_trigger)
     valid, _ = decode_trip_messages(messages)
     archive_batches(valid, f"{work}/archive", f"{work}/checkpoint", RUN_ONCE).awaitTermination()
     return read_archive(spark, f"{work}/archive", DECODED_SCHEMA)

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.session import job_dir
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a result table as Parquet (overwrite by default)."""
@@ -100,7 +102,9 @@ def refresh_mart(spark: SparkSession, build: Callable[[DataFrame], DataFrame],
         mode = "static"
     else:
         wanted = [F.lit(d).cast("date") for d in dates]
-        fresh = build(facts.where(fact_date.isin(*wanted)))
+        folder = job_dir(spark, "refreshed_dates")  # needed twice below, aggregated once
+        build(facts.where(fact_date.isin(*wanted))).write.parquet(folder)
+        fresh = spark.read.parquet(folder)
         mode = "dynamic"
     stored_cols = spark.table(table).columns
     # insertInto takes the overwrite mode from the session, not from writer

@@ -20,11 +20,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as a stream of its Parquet files,
-    at most ``max_files_per_trigger`` files per micro-batch."""
+                 max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of ``data_dir`` as a stream of its Parquet files.
+
+    A micro-batch takes files of ``max_bytes_per_trigger`` bytes in all (one
+    file at least), or, without it, ``max_files_per_trigger`` files."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)

@@ -4,6 +4,7 @@ the live marts, restarts from a checkpoint, and access-log parsing."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -199,3 +200,16 @@ def test_preview_stream_shows_the_current_result(spark, sf001):
     direct = {r.msg_partition: r["count"] for r in
               streams.read_messages(spark, sf001).groupBy("msg_partition").count().collect()}
     assert got == direct
+
+
+def test_a_backlog_is_taken_in_batches_by_size(spark, sf0001, scratch):
+    topic = f"{scratch}/trip_messages.parquet"
+    spark.read.parquet(f"{sf0001}/trip_messages.parquet").repartition(6).write.parquet(topic)
+    largest = max(os.path.getsize(f"{topic}/{f}") for f in os.listdir(topic) if f.endswith(".parquet"))
+    want = sorted(map(tuple, streams.run_weekly_payment_mart_stream(spark, sf0001).collect()))
+    for _ in range(2):  # a restart counts nothing again
+        got = streams.run_weekly_payment_mart_stream(spark, scratch, f"{scratch}/work", 2 * largest).collect()
+        assert len(got) == len(want) and all(a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-6
+                                             for a, b in zip(sorted(map(tuple, got)), want))
+        batches = [f for f in os.listdir(f"{scratch}/work/checkpoint/offsets") if f.isdigit()]
+        assert len(batches) >= 3
