@@ -1,25 +1,31 @@
 """Exchange-rate loads: daily XML files into a date-partitioned warehouse
-table where each date's rows are replaced as a unit, and the flattened
+table where all dates of a load are replaced in one step, and the flattened
 comma-separated staging files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.session import job_dir
 from lakeworks.sources.rates import RATE_COLUMNS, parse_rate_documents, rate_csv_lines, rate_rows
-from lakeworks.sources.sinks import replace_partitions
+from lakeworks.sources.sinks import publish_load, read_latest_loads
 from lakeworks.sources.tables import read_table
 
+RATE_SCHEMA = T.StructType([
+    T.StructField("dt", T.DateType()), T.StructField("id", T.StringType()), T.StructField("num_code", T.StringType()),
+    T.StructField("char_code", T.StringType()), T.StructField("nominal", T.IntegerType()),
+    T.StructField("name", T.StringType()), T.StructField("value", T.DecimalType(18, 4))])
+
 
 def load_rate_files(files: DataFrame, target: str) -> None:
     """Apply a batch of fetched rate files to the table at ``target``.
 
     Within the batch the last-fetched file of each date wins (fetched_at,
-    then file_name).  Each date present is replaced as a whole (dynamic
-    partition overwrite), other dates are kept, so loading a file again
-    changes nothing.  A date whose file lists no currency is stored as a
+    then file_name).  Each date present is replaced as a whole and other dates
+    are kept, so loading a file again changes nothing.  Readers see the table as
+    before the load or as after it, never some dates of each.  A date whose file lists no currency is stored as a
     single marker row with a null id, which readers skip, so the date's old
     rows are still removed."""
     docs = parse_rate_documents(files, keep=["file_name", "fetched_at"])
@@ -33,16 +39,13 @@ def load_rate_files(files: DataFrame, target: str) -> None:
     has_rows = F.coalesce(F.size("valutes"), F.lit(0)) > 0
     rows = rate_rows(last.where(has_rows), keep=[]).select(*RATE_COLUMNS)
     markers = last.where(~has_rows).select(
-        F.col("_dt").alias("dt"), *[F.lit(None).cast(t).alias(c) for c, t in
-                                    [("id", "string"), ("num_code", "string"),
-                                     ("char_code", "string"), ("nominal", "int"),
-                                     ("name", "string"), ("value", "decimal(18,4)")]])
-    replace_partitions(rows.unionByName(markers), target, ["dt"])
+        F.col("_dt").alias("dt"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in RATE_SCHEMA if f.name != "dt"])
+    publish_load(rows.unionByName(markers).select(*RATE_SCHEMA.names), target)
 
 
 def read_rates(spark: SparkSession, target: str) -> DataFrame:
     """The stored rates (markers of empty dates skipped)."""
-    t = spark.read.parquet(target)
+    t = read_latest_loads(spark, target, RATE_SCHEMA, "dt")
     return t.where(F.col("id").isNotNull()).select(*RATE_COLUMNS)
 
 

@@ -3,10 +3,13 @@ delimited text, named marts and their refresh."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeworks.session import job_dir
 
@@ -29,6 +32,31 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
        .parquet(path))
 
 
+def publish_load(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the table at ``path`` as one load, all of whose rows become
+    visible at once.
+
+    The rows are written to a folder that readers skip, which one rename then
+    makes part of the table.  Until then, or when the load fails, readers see
+    the earlier loads only.  (Where a store copies files to rename a folder, the
+    step is as atomic as that store makes it.)"""
+    spark = df.sparkSession
+    load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    staged = f"{path}/_staged-{load}"
+    df.write.parquet(staged)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(folder(staged), folder(f"{path}/load={load}")):
+        raise OSError(f"could not publish {staged}")
+
+
+def read_latest_loads(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """The table at ``path``, each ``key`` as its latest load holds it."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(path)
+    latest = rows.groupBy(key).agg(F.max("load").alias("load"))
+    return rows.join(latest, [key, "load"], "left_semi").select(*schema.names)
+
+
 def load_partitioned_fact(df: DataFrame, target: str, ts_col: str,
                           partition_col: str = "dt") -> None:
     """Load rows into a fact table partitioned by the calendar date of

@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import duck, rows_equal
 from lakeworks.operators.quality import dq_report
@@ -103,3 +104,19 @@ def test_empty_file_removes_date(spark, scratch):
     rates.load_rate_files(later, target)
     assert rates.read_rates(spark, target).count() == 0
     assert rates.read_rates(spark, target).where(F.col("dt").isNull()).count() == 0
+
+
+def test_a_load_becomes_visible_at_once(spark, scratch):
+    from lakeworks.sources.sinks import publish_load, read_latest_loads
+    schema = T.StructType.fromDDL("day int, v string")
+    path = f"{scratch}/table"
+
+    def stored():
+        return sorted(map(tuple, read_latest_loads(spark, path, schema, "day").collect()))
+
+    publish_load(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], schema), path)
+    later = spark.createDataFrame([(1, "x"), (3, "y")], schema)
+    later.write.parquet(f"{path}/_staged-unfinished")  # a load that is still writing, or broke off
+    assert stored() == [(1, "a"), (1, "b"), (2, "c")]
+    publish_load(later, path)
+    assert stored() == [(1, "x"), (2, "c"), (3, "y")]
