@@ -74,6 +74,22 @@ def dq_report(df: DataFrame, completeness: Sequence[str] = (),
     return one.select(F.inline(F.array(*metrics)))
 
 
+def row_faults(df: DataFrame, required: Sequence[str], unique: str, rules: Sequence[tuple[str, str]],
+               name: str = "faults") -> DataFrame:
+    """Add ``name``: all faults of each row, joined by '; ' (empty without any).
+
+    A null in a ``required`` column is '<column> missing'; a non-null ``unique``
+    value that other rows share, exact repeats included, is '<column> not
+    unique'; a rule whose predicate is true adds its own name.  Shared values
+    are counted first, and only they are joined back."""
+    shared = df.groupBy(unique).agg(F.count("*").alias("_n")).where(F.col(unique).isNotNull() & (F.col("_n") > 1))
+    judged = df.join(shared, unique, "left")
+    found = [F.when(F.col(c).isNull(), f"{c} missing") for c in required]
+    found.append(F.when(F.col("_n").isNotNull(), f"{unique} not unique"))
+    found += [F.when(F.expr(predicate), rule) for rule, predicate in rules]
+    return judged.select(*df.columns, F.concat_ws("; ", *found).alias(name))
+
+
 def dq_history(spark: SparkSession, report: DataFrame, path: str, run_id: str) -> DataFrame:
     """Store a report under ``run_id`` in a history table partitioned by run
     id.  Writing the same run id again replaces only that run's rows."""

@@ -1,10 +1,12 @@
-"""Quality report of the product stock export, and its run history."""
+"""Quality report of the product stock export, its run history, and the rows
+to send back to the supplier."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeworks.operators.quality import REPORT_COLUMNS, dq_history, dq_report
+from lakeworks.operators.quality import REPORT_COLUMNS, dq_history, dq_report, row_faults
 from lakeworks.session import job_dir
 from lakeworks.sources.tables import STOCK_SCHEMA, read_table
 
@@ -36,6 +38,12 @@ QUALITY_HISTORY_SQL = (
     f"WITH rep AS ({QUALITY_REPORT_SQL}) "
     "SELECT 'r1' AS run_id, * FROM rep UNION ALL SELECT 'r2', * FROM rep")
 
+STOCK_FAULT_ROWS_SQL = "WITH s AS (SELECT *, count(*) OVER (PARTITION BY id) AS same_id FROM product_stock), f AS (SELECT " + \
+    ", ".join(COMPLETENESS) + ", concat_ws('; ', " + ", ".join(
+        [f"CASE WHEN {c} IS NULL THEN '{c} missing' END" for c in COMPLETENESS]
+        + ["CASE WHEN id IS NOT NULL AND same_id > 1 THEN 'id not unique' END"]
+        + [f"CASE WHEN {p} THEN '{name}' END" for name, p in RULES]) + ") AS faults FROM s) SELECT * FROM f WHERE faults != ''"
+
 
 def stock_report(stock: DataFrame) -> DataFrame:
     """The fifteen metrics of the stock export."""
@@ -60,3 +68,15 @@ def run_quality_history(spark: SparkSession, data_dir: str, path: str | None = N
     for run_id in run_ids:
         out = dq_history(spark, stock_report(stock), path, run_id)
     return out
+
+
+def run_stock_fault_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Split the stock export into usable rows and rows with every fault named.
+
+    Both are written in one pass, as the tables ``<target>/part=usable`` and
+    ``<target>/part=faulty``; returns the faulty rows."""
+    target = target or job_dir(spark, "stock_rows")
+    judged = row_faults(read_table(spark, data_dir, "product_stock", STOCK_SCHEMA), COMPLETENESS, "id", RULES)
+    part = F.when(F.col("faults") == "", "usable").otherwise("faulty")
+    judged.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(target)
+    return spark.read.schema(judged.schema.add("part", "string")).parquet(target).where("part = 'faulty'").drop("part")

@@ -120,3 +120,21 @@ def test_a_load_becomes_visible_at_once(spark, scratch):
     assert stored() == [(1, "a"), (1, "b"), (2, "c")]
     publish_load(later, path)
     assert stored() == [(1, "x"), (2, "c"), (3, "y")]
+
+
+def test_stock_rows_are_split_by_their_faults(spark, sf001, scratch):
+    from lakeworks.plans import quality
+    faulty = quality.run_stock_fault_rows(spark, sf001, f"{scratch}/rows")
+    rows_equal(faulty.collect(), duck(quality.STOCK_FAULT_ROWS_SQL, sf001, ["product_stock"]))
+    stock = spark.read.parquet(f"{sf001}/product_stock.parquet")
+    usable = spark.read.parquet(f"{scratch}/rows/part=usable").select(stock.columns)
+    both = usable.unionByName(faulty.select(stock.columns))
+    assert both.exceptAll(stock).count() == 0 and both.count() == stock.count()
+
+
+def test_every_fault_of_a_row_is_named(spark):
+    from lakeworks.operators.quality import row_faults
+    rows = spark.createDataFrame([(1, None, -1), (1, "", 5), (None, "a", None), (None, "a", None), (2, "b", 0)],
+                                 "id int, name string, n int")
+    got = sorted(r.faults for r in row_faults(rows, ["id", "name"], "id", [("n below 0", "n < 0")]).collect())
+    assert got == ["", "id missing", "id missing", "id not unique", "name missing; id not unique; n below 0"]
