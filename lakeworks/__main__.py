@@ -8,12 +8,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from lakeworks.plans import (bots, churn_data, churn_models, drivers, evaluation, local_scoring,
+from lakeworks.plans import (bots, churn_data, churn_models, drivers, evaluation, houses, local_scoring,
                              movies, quality, rates, retail, streams, taxi)
 from lakeworks.session import build_session
 
 MODULES = [taxi, streams, rates, quality, retail, movies, churn_data, churn_models, evaluation,
-           bots, drivers, local_scoring]
+           bots, drivers, houses, local_scoring]
 
 
 def jobs() -> dict:
