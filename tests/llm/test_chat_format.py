@@ -3,21 +3,28 @@
 import hashlib
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.llm.chat_format import conversation_digests, format_conversations, formatted_text
+from lakeworks.llm.chat_format import ChatTemplate, conversation_digests, format_conversations, formatted_text
 
 SCHEMA = "conv_id long, turn long, role string, text string, segments int"
 # Made-up turns, some of which imitate the template's own marks.
 TEXTS = ["hi", "", None, "<|end|>\n", "<\\|end|>\n", "a<", "|>\n", "<\\", "\\", "<|user|>\nno", "$1 \\1 é🙂",
-         "x" * 100_000, "<|" * 50, "<\\\\|"]
+         "x" * 100_000, "<|" * 50, "<\\\\|",
+         "[/role]\n", "[\\/role]\n[", "]: [role=user]: "]
 
 
-def test_round_trip(spark):
+BRACKETS = ChatTemplate(before_role="[role=", before_text="]: ", after_text="[/role]\n")
+
+
+@pytest.mark.parametrize("template", [ChatTemplate(), BRACKETS])
+def test_round_trip(spark, template):
     rows = [(c, t, role, text, 0) for c, pair in enumerate(itertools.product(TEXTS, TEXTS))
             for t, (role, text) in enumerate(zip(["user", "assistant"], pair))]
     rows += [(-1, 0, "odd|>\nrole%7C%", "a", 0), (-1, 1, None, "b", 0), (-1, 1, None, "b", 0)]
-    got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, SCHEMA)).collect()}
+    rows += [(-2, t, role, "<|", 0) for t, role in enumerate(["end", "/role", "é +", "role=", ""])]
+    got = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, SCHEMA), template).collect()}
     for conv, own in itertools.groupby(rows, key=lambda r: r[0]):
         own = sorted(own, key=lambda r: r[1])
         told = "".join(f"{r or ''}\n{t or ''}\n" for _, _, r, t, _ in own)
@@ -43,3 +50,10 @@ def test_segments_and_empty_table(spark):
     assert made["all"] == "<|user|>\nA<|end|>\n<|assistant|>\nB<|end|>\n"
     assert [s.text for s in made.segments if s.loss] == ["B"]
     assert format_conversations(turns.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("marks", [("<|", "|>", "|>"), ("<<", "|>", "</>"), ("<|", "", "</>"), ("<|", "|>", "end"),
+                                   ("<|", "|>", "<|"), ("<\\", "|>", "</>")])
+def test_ambiguous_marks_are_refused(marks):
+    with pytest.raises(ValueError):
+        ChatTemplate(*marks)
