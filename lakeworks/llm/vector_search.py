@@ -11,6 +11,8 @@ is one row and one task's working set, however large the table."""
 
 from __future__ import annotations
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,16 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
         if vectors.shape[1] else np.zeros((len(vectors), 2))
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole-numbered rows with a query, as longs; those
+    beyond a long's range become its nearest end."""
+    if np.abs(vectors).max(initial=0) * np.abs(query).sum() < 1 << 53:  # doubles are exact
+        return (vectors @ query).astype(np.int64)
+    wanted, end = list(map(int, query.tolist())), (1 << 63) - 1
+    exact = (sum(map(mul, wanted, map(int, v))) for v in vectors.tolist())
+    return np.fromiter((min(max(x, ~end), end) for x in exact), np.int64, len(vectors))
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best vectors of a block for each query: (query row, id,
@@ -55,13 +67,13 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             order = order[bound[q, order] >= floor]
             for mine, theirs in levels[1:]:
                 order = order[theirs[order] @ mine[q] + slack[q] >= floor]
-        exact = vectors[order] @ queries[q]
-        top = np.lexsort((ids[order], -exact))[:k]
+        exact = inner_products(vectors[order], queries[q])
+        top = np.lexsort((ids[order], ~exact))[:k]
         rows += [q] * len(top)
         found.append(ids[order][top])
         scores.append(exact[top])
     return (np.array(rows, np.int64), np.concatenate(found or [np.empty(0, np.int64)]),
-            np.concatenate(scores or [np.empty(0)]).astype(np.int64))
+            np.concatenate(scores or [np.empty(0, np.int64)]))
 
 
 def _blocks(rows: DataFrame, prefix: str, size: int) -> DataFrame:
@@ -103,7 +115,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
     Components count as floor(256 x).  Rows whose vector is null or holds a
     null, infinite or undefined component take no part; vectors are compared
     with those of the same length only.  Ties go to the smaller id.  A repeated
-    query row returns its matches once; fewer candidates than ``k`` return all."""
+    query row returns its matches once; fewer candidates than ``k`` return all.
+    Scores are exact; those beyond a long's range become its nearest end."""
     ship_package(vectors.sparkSession)
 
     def usable(df):

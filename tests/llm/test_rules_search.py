@@ -92,3 +92,15 @@ def test_bounds_lose_nothing():
         for q in range(40):
             want = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
             assert [(-s, i) for s, i in zip(scores[rows == q].tolist(), ids[rows == q].tolist())] == want
+
+
+def test_large_scores_are_exact(spark):
+    rows = [(0, [10.0 ** 6 + 0.25, 3.0]), (1, [10.0 ** 6 + 0.5, 0.01]), (2, [10.0 ** 6 + 0.5, 0.02]), (3, [10.0 ** 15, 1.0]),
+            (4, [-10.0 ** 15, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = {i: [int(x * 256 // 1) for x in v] for i, v in rows}
+    got = {(r.query_id, r.vec_id): r.score for r in top_matches(vectors, vectors).collect()}
+    for (q, i), score in got.items():
+        exact = sum(a * b for a, b in zip(whole[q], whole[i]))
+        assert score == min(max(exact, -1 << 63), (1 << 63) - 1)
+    assert len(got) == 20 and got[3, 4] == -1 << 63
