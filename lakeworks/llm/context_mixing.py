@@ -18,7 +18,9 @@ is settled by how well they predict the document.
 A word's bits depend on word and class alone, so they are worked out once for
 the corpus.  Bundles of documents ask the cells of the vocabulary for the counts and
 scores of their distinct words, and further cells for the counts of their
-distinct pairs, as described in ``words``."""
+distinct pairs, as described in ``words``.  A pair travels as 32 bits of its
+digest beside those that name its cell: in a cell of five million pairs about one
+in a thousand shares its count with another.  Words travel in full."""
 
 from __future__ import annotations
 
@@ -109,11 +111,13 @@ def count_contexts(tokens: list[bytes], counts: np.ndarray, zeros: np.ndarray, o
     raw, starts, contexts = _contexts(tokens)
     weight = np.repeat(counts, np.diff(np.append(starts, len(raw)))).astype(np.float32)
     weight[starts] = 0  # the class is given, not predicted
+    weight = weight.astype(zeros.dtype)
+    often = np.where(weight > 1, weight, 0)
     for _, bit, slots in _bits(raw, contexts):
-        for k, slot in enumerate(slots):
-            own = weight if k < len(slots) - 1 else np.where(weight > 1, weight, 0)
-            ones += np.bincount(slot, own * bit, SLOTS).astype(np.float32)
-            zeros += np.bincount(slot, own * (1 - bit), SLOTS).astype(np.float32)
+        for table, at in ((ones, np.flatnonzero(bit)), (zeros, np.flatnonzero(bit == 0))):
+            for slot in slots[:-1]:
+                np.add.at(table, slot[at], weight[at])
+            np.add.at(table, slots[-1][at], often[at])
 
 
 def _mixed(model: MixingModel, bit: np.ndarray, slots: list[np.ndarray], seen: np.ndarray | None):
@@ -154,7 +158,8 @@ def learn_weights(model: MixingModel, tokens: list[bytes], counts: np.ndarray, o
             scale = np.bincount(gate, weight * (inputs ** 2).sum(axis=1), _GATES) + 50
             for k in range(inputs.shape[1]):
                 model.weights[:, k] += np.bincount(gate, error * inputs[:, k], _GATES) / scale
-            np.add.at(outcomes, (prefix, _step(odds), bit), weight)
+            place = np.ravel_multi_index((prefix, _step(odds), bit), outcomes.shape)
+            outcomes += np.bincount(place, weight, outcomes.size).reshape(outcomes.shape)
 
 
 def score_tokens(model: MixingModel, tokens: list[bytes]) -> np.ndarray:
@@ -194,12 +199,28 @@ def _by_cell(words: list[bytes], cells: int) -> tuple[list[bytes], np.ndarray]:
     return [words[i] for i in order.tolist()], cell_bounds(digests[order], cells)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in a byte each; those of 255 or more follow in full."""
+    short = np.minimum(counts, 255).astype(np.uint8)
+    return len(counts).to_bytes(8, "little") + short.tobytes() + counts[short == 255].astype(np.int64).tobytes()
+
+
+def _unpacked(blobs: list[bytes]) -> list[np.ndarray]:
+    out = []
+    for blob in blobs:
+        size = int.from_bytes(blob[:8], "little")
+        counts = np.frombuffer(blob[8:8 + size], np.uint8).astype(np.int64)
+        counts[counts == 255] = np.frombuffer(blob[8 + size:], np.int64)
+        out.append(counts)
+    return out
+
+
 def _merged(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of a cell, their counts, and the place of every
     requested word among them."""
     index: dict[bytes, int] = {}
     places = [index.setdefault(w, len(index)) for blob in table["words"].to_pylist() for w in blob.split(b"\n")]
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+    counts = np.concatenate(_unpacked(table["counts"].to_pylist()))
     return list(index), np.bincount(places, counts, len(index)).astype(np.int64), np.array(places, np.int64)
 
 
@@ -266,13 +287,14 @@ def _fit(counted: DataFrame) -> MixingModel:
                     yield _spelled(words[a:a + _WORDS]), counts[a:a + _WORDS]
 
     def tables(batches):
-        zeros, ones = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
+        zeros, ones = np.zeros(SLOTS), np.zeros(SLOTS)
         for words, counts in words_of(batches):
             count_contexts(words, counts, zeros, ones)
         for i in range(16):
             part = slice(i * piece, (i + 1) * piece)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i], pa.int32()), pa.array([zeros[part].tobytes()]), pa.array([ones[part].tobytes()])],
+                [pa.array([i], pa.int32()), pa.array([zeros[part].astype(np.float32).tobytes()]),
+                 pa.array([ones[part].astype(np.float32).tobytes()])],
                 ["piece", "zeros", "ones"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -360,13 +382,13 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
                 counts.update(_tokens(text, mark))
         words, bounds = _by_cell(list(counts), cells)
         numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-        rows = [(c, b"\n".join(words[a:b]), numbers[a:b].tobytes())
+        rows = [(c, b"\n".join(words[a:b]), _packed(numbers[a:b]))
                 for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         texts, held = column_bytes(table, text_col), table["_held"].to_pylist()
         pairs, place = np.unique(_pairs(texts), return_inverse=True)
         learned = np.repeat(np.logical_not(held), [len(t.split()) + 1 for t in texts])
         numbers, bounds = np.bincount(place, learned, len(pairs)).astype(np.int64), cell_bounds(pairs, cells)
-        rows += [(cells + c, pairs[a:b].tobytes(), numbers[a:b].tobytes())
+        rows += [(cells + c, pairs[a:b].astype(np.uint32).tobytes(), _packed(numbers[a:b]))
                  for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         used, asked, counted = zip(*rows)
         return pa.table([pa.array([table[BUNDLE][0].as_py()] * len(used), pa.int32()), pa.array(used, pa.int32()),
@@ -392,25 +414,25 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
         words, counts, places = _merged(table)
         scores = score_tokens(model.value, _spelled(words))
         counts = _over_classes(words, counts)
-        ends = np.cumsum([len(b) // 8 for b in table["counts"].to_pylist()])[:-1]
+        ends = np.cumsum([int.from_bytes(b[:8], "little") for b in table["counts"].to_pylist()])[:-1]
         return pa.table([table["bundle"], table["cell"],
-                         pa.array([counts[p].tobytes() for p in np.split(places, ends)]),
+                         pa.array([_packed(counts[p]) for p in np.split(places, ends)]),
                          pa.array([scores[p].tobytes() for p in np.split(places, ends)])],
                         [BUNDLE, "cell", "counts", "scores"])
 
     def answer_pairs(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(b, np.uint64) for b in table["words"].to_pylist()]
+        asked = [np.frombuffer(b, np.uint32) for b in table["words"].to_pylist()]
         _, places = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(places, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)).astype(np.int64)
+        counts = np.bincount(places, np.concatenate(_unpacked(table["counts"].to_pylist()))).astype(np.int64)
         ends = np.cumsum([len(a) for a in asked])[:-1]
-        return pa.table([table["bundle"], table["cell"], pa.array([counts[p].tobytes() for p in np.split(places, ends)]),
+        return pa.table([table["bundle"], table["cell"], pa.array([_packed(counts[p]) for p in np.split(places, ends)]),
                          pa.array([b""] * len(asked))], [BUNDLE, "cell", "counts", "scores"])
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         texts, own_marks = column_bytes(left, text_col), marks_of(left)
         words, _ = _by_cell(list(set().union(*map(_tokens, texts, own_marks))), cells)
         right = right.sort_by("cell")
-        counts = np.frombuffer(b"".join(right["counts"].to_pylist()), np.int64)
+        counts = np.concatenate(_unpacked(right["counts"].to_pylist()))
         counts, pair_counts = counts[:len(words)], counts[len(words):]
         _, pair_places = np.unique(_pairs(texts), return_inverse=True)
         base = np.log10((counts + 1) / (n + v + 1))
