@@ -24,7 +24,8 @@ in a thousand shares its count with another.  Words travel in full."""
 
 from __future__ import annotations
 
-from collections import Counter
+import itertools
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,9 +85,9 @@ def _contexts(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndar
             digest = (digest + back) * np.uint64(0x9E3779B97F4A7C15)
         if order in ORDERS:
             out.append(digest ^ np.uint64(order << 56))
-    whole, at = np.zeros(len(raw), np.uint64), np.zeros(len(tokens), np.uint64)
+    whole, at, live = np.zeros(len(raw), np.uint64), np.zeros(len(tokens), np.uint64), np.arange(len(tokens))
     for i in range(int(sizes.max(initial=0))):  # all tokens side by side, byte by byte
-        live = np.flatnonzero(sizes > i)
+        live = live[sizes[live] > i]
         whole[starts[live] + i] = at[live]
         at[live] = (at[live] + value[starts[live] + i]) * np.uint64(0xD6E8FEB86659FD93)
     return raw, starts, [*out, whole ^ np.uint64(0xFF << 56)]
@@ -100,8 +101,8 @@ def _bits(raw: np.ndarray, contexts: list[np.ndarray]):
         slots = []
         for c in contexts:
             h = (c + prefix) * np.uint64(0xBF58476D1CE4E5B9)
-            slots.append(((h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB) >> np.uint64(43)).astype(np.int64)
-                         % SLOTS)
+            h = (h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+            slots.append((h >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64))
         yield prefix.astype(np.int64), (raw >> (7 - j)) & 1, slots
 
 
@@ -120,22 +121,16 @@ def count_contexts(tokens: list[bytes], counts: np.ndarray, zeros: np.ndarray, o
             np.add.at(table, slots[-1][at], often[at])
 
 
-def _mixed(model: MixingModel, bit: np.ndarray, slots: list[np.ndarray], seen: np.ndarray | None):
-    """The gate, the predictors' log-odds and the mixed log-odds of a one.
-    ``seen`` tells how often the word itself is in the tables: one occurrence
-    is taken out."""
-    inputs, evidence = [], []
-    for k, slot in enumerate(slots):
-        zero, one = model.zeros[slot], model.ones[slot]
-        if seen is not None:
-            own = seen > (1 if k == len(slots) - 1 else 0)
-            one, zero = np.maximum(one - own * bit, 0), np.maximum(zero - own * (1 - bit), 0)
-        inputs.append(np.log((one + 0.05) / (zero + 0.05)))
-        evidence.append(one + zero)
-    gate = np.minimum(np.log2(1 + evidence[-1]), 7).astype(np.int64) * 5 \
-        + np.minimum(np.log2(1 + evidence[-2]) / 3, 4).astype(np.int64)
-    inputs = np.stack(inputs, axis=1)
-    return gate, inputs, np.clip((inputs * model.weights[gate]).sum(axis=1), -12, 12)
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
+
+
+def _mixed(weights: np.ndarray, inputs: list[np.ndarray], longest: np.ndarray, whole: np.ndarray):
+    """The gate, which depends on how often the longest context and the whole
+    word so far were seen, and the mixed log-odds of a one."""
+    gate = np.minimum(np.log2(1 + whole), 7).astype(np.int64) * 5 \
+        + np.minimum(np.log2(1 + longest) / 3, 4).astype(np.int64)
+    return gate, np.clip(sum(weights[:, k][gate] * x for k, x in enumerate(inputs)), -12, 12)
 
 
 def _step(odds: np.ndarray) -> np.ndarray:
@@ -153,23 +148,31 @@ def learn_weights(model: MixingModel, tokens: list[bytes], counts: np.ndarray, o
         weight = seen.copy()
         weight[starts] = 0
         for prefix, bit, slots in _bits(raw, contexts):
-            gate, inputs, odds = _mixed(model, bit, slots, seen)
+            inputs = []
+            for k, slot in enumerate(slots):  # the word's own occurrence does not predict it
+                taken = (seen > (k == len(slots) - 1)).astype(np.float32)
+                one = np.maximum(model.ones[slot] - taken * bit, 0)
+                zero = np.maximum(model.zeros[slot] - taken * (1 - bit), 0)
+                inputs.append(_log_odds(zero, one))
+                longest, whole = (whole if k else None), one + zero
+            gate, odds = _mixed(model.weights, inputs, longest, whole)
             error = (bit - 1 / (1 + np.exp(-odds))) * weight
-            scale = np.bincount(gate, weight * (inputs ** 2).sum(axis=1), _GATES) + 50
-            for k in range(inputs.shape[1]):
-                model.weights[:, k] += np.bincount(gate, error * inputs[:, k], _GATES) / scale
+            scale = np.bincount(gate, weight * sum(x * x for x in inputs), _GATES) + 50
+            for k, x in enumerate(inputs):
+                model.weights[:, k] += np.bincount(gate, error * x, _GATES) / scale
             place = np.ravel_multi_index((prefix, _step(odds), bit), outcomes.shape)
             outcomes += np.bincount(place, weight, outcomes.size).reshape(outcomes.shape)
 
 
 def score_tokens(model: MixingModel, tokens: list[bytes]) -> np.ndarray:
     """log10 of the probability of each token after its first byte, the class."""
-    out = [np.empty(0)]
+    out, log_odds = [np.empty(0)], _log_odds(model.zeros, model.ones)
     for a in range(0, len(tokens), _WORDS):
         raw, starts, contexts = _contexts(tokens[a:a + _WORDS])
         total = np.zeros(len(raw))
         for prefix, bit, slots in _bits(raw, contexts):
-            _, _, odds = _mixed(model, bit, slots, None)
+            longest, whole = (model.zeros[slot] + model.ones[slot] for slot in slots[-2:])
+            _, odds = _mixed(model.weights, [log_odds[slot] for slot in slots], longest, whole)
             chance = 1 / (1 + np.exp(-odds))
             if model.adapted is not None:
                 chance = (chance + model.adapted[prefix, _step(odds)]) / 2
@@ -179,10 +182,21 @@ def score_tokens(model: MixingModel, tokens: list[bytes]) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _tokens(text: bytes, mark: bytes = b"") -> list[bytes]:
-    """Lower-cased words and the end of the text, the empty word, each behind
-    the mark of the document's class."""
-    return [mark + w for w in (*text.translate(_LOWER).split(), b"")]
+def _numbered(texts: list[bytes], marks: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct tokens, each behind the mark of its document's class, and
+    for each text the numbers of its tokens: lower-cased words and the end of
+    the text, the empty word."""
+    number, known, own = itertools.count(), {}, []
+    for text, mark in zip(texts, marks):
+        if mark not in known:
+            known[mark] = defaultdict(number.__next__)
+        words = [*text.translate(_LOWER).split(), b""]
+        own.append(np.fromiter(map(known[mark].__getitem__, words), np.int64, len(words)))
+    words = [b""] * next(number)
+    for mark, numbers in known.items():
+        for word, i in numbers.items():
+            words[i] = mark + word
+    return words, own
 
 
 def _spelled(words: list[bytes]) -> list[bytes]:
@@ -190,13 +204,13 @@ def _spelled(words: list[bytes]) -> list[bytes]:
     return [w + b" " if len(w) > 1 else w + b"\n" for w in words]
 
 
-def _by_cell(words: list[bytes], cells: int) -> tuple[list[bytes], np.ndarray]:
-    """Distinct marked words in an order all parties can repeat, and where the
-    words of each cell start.  The cell does not depend on the mark."""
-    words = sorted(words)
+def _by_cell(words: list[bytes], cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The digest of each marked word without its mark, an order of the words
+    that all parties can repeat, and where the words of each cell start in it."""
     digests = word_digests([w[1:] for w in words])
-    order = np.argsort(digests, kind="stable")
-    return [words[i] for i in order.tolist()], cell_bounds(digests[order], cells)
+    order = np.array(sorted(range(len(words)), key=words.__getitem__), np.int64)
+    order = order[np.argsort(digests[order], kind="stable")]
+    return digests, order, cell_bounds(digests[order], cells)
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -231,10 +245,10 @@ def _over_classes(words: list[bytes], counts: np.ndarray) -> np.ndarray:
     return np.bincount(places, counts, len(index)).astype(np.int64)[places]
 
 
-def _pairs(texts: list[bytes]) -> np.ndarray:
-    """A digest for every token of all texts and the one before it; before the
-    first word of a text stands an end."""
-    return sequence_digests(np.concatenate([word_digests([b""]), *[word_digests(_tokens(t)) for t in texts]]), 2)
+def _pairs(digests: np.ndarray) -> np.ndarray:
+    """An even digest for every token and the one before it, from those of all
+    texts' tokens; before the first stands an end."""
+    return sequence_digests(np.concatenate([word_digests([b""]), digests]), 2) & ~np.uint64(1)
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:
@@ -373,22 +387,19 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
         return [bytes([marks.get(c, _MARK)]) for c in table[class_col].to_pylist()]
 
     def request(table: pa.Table) -> pa.Table:
-        counts: Counter = Counter()
-        for text, mark, held in zip(column_bytes(table, text_col), marks_of(table), table["_held"].to_pylist()):
-            if held:
-                for word in _tokens(text, mark):
-                    counts.setdefault(word, 0)
-            else:
-                counts.update(_tokens(text, mark))
-        words, bounds = _by_cell(list(counts), cells)
-        numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-        rows = [(c, b"\n".join(words[a:b]), _packed(numbers[a:b]))
+        words, own = _numbered(column_bytes(table, text_col), marks_of(table))
+        digests, order, bounds = _by_cell(words, cells)
+        learned = np.repeat(np.logical_not(table["_held"].to_pylist()), [len(o) for o in own])
+        own = np.concatenate(own)
+        numbers = np.bincount(own, learned, len(words)).astype(np.int64)[order]
+        rows = [(c, b"\n".join([words[i] for i in order[a:b].tolist()]), _packed(numbers[a:b]))
                 for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        texts, held = column_bytes(table, text_col), table["_held"].to_pylist()
-        pairs, place = np.unique(_pairs(texts), return_inverse=True)
-        learned = np.repeat(np.logical_not(held), [len(t.split()) + 1 for t in texts])
-        numbers, bounds = np.bincount(place, learned, len(pairs)).astype(np.int64), cell_bounds(pairs, cells)
-        rows += [(cells + c, pairs[a:b].astype(np.uint32).tobytes(), _packed(numbers[a:b]))
+        pairs = np.sort(_pairs(digests[own]) | learned)  # the last bit tells whether to count it
+        first = np.flatnonzero(np.append(True, pairs[1:] >> np.uint64(1) != pairs[:-1] >> np.uint64(1)))
+        numbers = np.add.reduceat(pairs & np.uint64(1), first).astype(np.int64)
+        pairs = pairs[first] & ~np.uint64(1)
+        bounds = cell_bounds(pairs, cells)
+        rows += [(cells + c, (pairs[a:b] >> np.uint64(1)).astype(np.uint32).tobytes(), _packed(numbers[a:b]))
                  for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
         used, asked, counted = zip(*rows)
         return pa.table([pa.array([table[BUNDLE][0].as_py()] * len(used), pa.int32()), pa.array(used, pa.int32()),
@@ -430,17 +441,18 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         texts, own_marks = column_bytes(left, text_col), marks_of(left)
-        words, _ = _by_cell(list(set().union(*map(_tokens, texts, own_marks))), cells)
+        words, numbered = _numbered(texts, own_marks)
+        digests, order, _ = _by_cell(words, cells)
         right = right.sort_by("cell")
         counts = np.concatenate(_unpacked(right["counts"].to_pylist()))
         counts, pair_counts = counts[:len(words)], counts[len(words):]
-        _, pair_places = np.unique(_pairs(texts), return_inverse=True)
+        _, pair_places = np.unique(_pairs(digests[np.concatenate(numbered)]), return_inverse=True)
         base = np.log10((counts + 1) / (n + v + 1))
         scores = np.frombuffer(b"".join(right["scores"].to_pylist()))
-        place = dict(zip(words, range(len(words))))
+        place = np.argsort(order)
         rows, at = [], 0
-        for text, mark, held in zip(texts, own_marks, left["_held"].to_pylist()):
-            own = np.fromiter(map(place.__getitem__, _tokens(text, mark)), np.int64)
+        for text, mark, held, own in zip(texts, own_marks, left["_held"].to_pylist(), numbered):
+            own = place[own]
             pairs, last = pair_places[at:at + len(own)], np.roll(own, 1)
             at += len(own)
             before, both = counts[last], pair_counts[pairs]
