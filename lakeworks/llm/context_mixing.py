@@ -379,7 +379,7 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
     marks, class_scores = _class_marks(docs, class_col)
     total = corpus_bytes(docs, text_col)
     cells = share_count(docs, total, 64 << 20)
-    placed = in_bundles(docs, text_col, share_count(docs, total, 32 << 20))
+    placed = in_bundles(docs, text_col, share_count(docs, total, 12 << 20))
 
     def marks_of(table: pa.Table) -> list[bytes]:
         if not class_col:
