@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -214,17 +215,19 @@ def _by_cell(words: list[bytes], cells: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts in a byte each; those of 255 or more follow in full."""
+    """Their number, then compressed: counts in a byte each; those of 255 or
+    more follow in full."""
     short = np.minimum(counts, 255).astype(np.uint8)
-    return len(counts).to_bytes(8, "little") + short.tobytes() + counts[short == 255].astype(np.int64).tobytes()
+    return len(counts).to_bytes(8, "little") + zstandard.compress(
+        short.tobytes() + counts[short == 255].astype(np.int64).tobytes(), 1)
 
 
 def _unpacked(blobs: list[bytes]) -> list[np.ndarray]:
     out = []
     for blob in blobs:
-        size = int.from_bytes(blob[:8], "little")
-        counts = np.frombuffer(blob[8:8 + size], np.uint8).astype(np.int64)
-        counts[counts == 255] = np.frombuffer(blob[8 + size:], np.int64)
+        size, sent = int.from_bytes(blob[:8], "little"), zstandard.decompress(blob[8:])
+        counts = np.frombuffer(sent[:size], np.uint8).astype(np.int64)
+        counts[counts == 255] = np.frombuffer(sent[size:], np.int64)
         out.append(counts)
     return out
 
@@ -251,38 +254,47 @@ def _pairs(digests: np.ndarray) -> np.ndarray:
     return sequence_digests(np.concatenate([word_digests([b""]), digests]), 2) & ~np.uint64(1)
 
 
-def _repeats(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs among them."""
-    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[place]
-
-
-def _with_pairs(alone: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> float:
-    """log10 of the probability of a document from that of each token without
-    pairs, how often the token before it occurs and how often both do."""
-    totals, known = [alone.sum()], np.flatnonzero(pairs)
-    for k in PAIR_PRIORS:
-        total = alone + np.log10(k)
-        total[known] = np.log10(pairs[known] + 10 ** total[known])
-        totals.append((total - np.log10(before + k)).sum())
-    totals = np.array(totals)
-    return float(totals.max() + np.log10((10 ** (totals - totals.max())).mean()))
-
-
-def _adapted(own: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each of the words ``own`` of one document,
-    mixed with how often the words before it were the same."""
-    order = np.argsort(own, kind="stable")
-    ranked = own[order]
+def _repeats(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each value occurs in its text before its place, and in all."""
+    keys = text * (values.max() + 1) + values
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-    before = np.empty(len(own))
-    before[order] = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
-    at = np.arange(len(own))
+    sizes = np.diff(np.append(first, len(keys)))
+    before, total = np.empty((2, len(keys)))
+    before[order] = np.arange(len(keys)) - np.repeat(first, sizes)
+    total[order] = np.repeat(sizes, sizes)
+    return before, total
+
+
+def _text_scores(sizes: np.ndarray, words: np.ndarray, scores: np.ndarray, counts: np.ndarray, pairs: np.ndarray,
+                 pair_counts: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each of several texts of ``sizes`` tokens.
+
+    ``words`` and ``pairs`` name each token and the pair that it ends; ``scores``,
+    ``counts`` and ``pair_counts`` belong to the tokens.  A word's own probability
+    is mixed with how often the words before it in the text were the same, then
+    with how often it followed the word before it in other training texts."""
+    starts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(words)) - starts[text]
     share = CACHE_SHARE * at / (at + CACHE_WORDS)
-    total = np.log10(1 - share) + scores[own]
+    before, total = _repeats(words, text)
+    alone = np.log(1 - share) + scores * np.log(10)
     again = np.flatnonzero(before)
-    total[again] = np.log10(10 ** total[again] + share[again] * before[again] / at[again])
-    return total
+    alone[again] = np.log(np.exp(alone[again]) + share[again] * before[again] / at[again])
+    last = np.arange(len(words)) - 1
+    last[starts] = starts + sizes - 1  # before the first word stands an end
+    learned = ~held[text]  # only other texts tell what follows a word
+    after = counts[last] - learned * total[last]
+    both = pair_counts - learned * _repeats(pairs, text)[1]
+    known = np.flatnonzero(both)
+    chance = np.exp(alone[known])
+    totals = [np.add.reduceat(alone, starts)]
+    for k in PAIR_PRIORS:
+        mixed = alone + np.log(k)
+        mixed[known] = np.log(both[known] + k * chance)
+        totals.append(np.add.reduceat(mixed - np.log(after + k), starts))
+    return (np.logaddexp.reduce(totals) - np.log(len(totals))) / np.log(10)
 
 
 def _fit(counted: DataFrame) -> MixingModel:
@@ -379,7 +391,7 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
     marks, class_scores = _class_marks(docs, class_col)
     total = corpus_bytes(docs, text_col)
     cells = share_count(docs, total, 64 << 20)
-    placed = in_bundles(docs, text_col, share_count(docs, total, 12 << 20))
+    placed = in_bundles(docs, text_col, share_count(docs, total, 16 << 20))
 
     def marks_of(table: pa.Table) -> list[bytes]:
         if not class_col:
@@ -428,7 +440,7 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
         ends = np.cumsum([int.from_bytes(b[:8], "little") for b in table["counts"].to_pylist()])[:-1]
         return pa.table([table["bundle"], table["cell"],
                          pa.array([_packed(counts[p]) for p in np.split(places, ends)]),
-                         pa.array([scores[p].tobytes() for p in np.split(places, ends)])],
+                         pa.array([scores[p].astype(np.float32).tobytes() for p in np.split(places, ends)])],
                         [BUNDLE, "cell", "counts", "scores"])
 
     def answer_pairs(table: pa.Table) -> pa.Table:
@@ -448,19 +460,20 @@ def score_texts(docs: DataFrame, held_out: Column, text_col: str = "text",
         counts, pair_counts = counts[:len(words)], counts[len(words):]
         _, pair_places = np.unique(_pairs(digests[np.concatenate(numbered)]), return_inverse=True)
         base = np.log10((counts + 1) / (n + v + 1))
-        scores = np.frombuffer(b"".join(right["scores"].to_pylist()))
-        place = np.argsort(order)
-        rows, at = [], 0
-        for text, mark, held, own in zip(texts, own_marks, left["_held"].to_pylist(), numbered):
-            own = place[own]
-            pairs, last = pair_places[at:at + len(own)], np.roll(own, 1)
+        scores = np.concatenate([np.frombuffer(b, np.float32) for b in right["scores"].to_pylist()])
+        place, rows, at = np.argsort(order), [], 0
+        held, sizes = np.array(left["_held"].to_pylist()), np.array([len(o) for o in numbered])
+        group = (np.cumsum(sizes) - sizes) // _WORDS
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+            own, sized = place[np.concatenate([numbered[i] for i in some])], sizes[some]
+            pairs = pair_places[at:at + len(own)]
             at += len(own)
-            before, both = counts[last], pair_counts[pairs]
-            if not held:  # only other texts tell what follows a word
-                before, both = before - _repeats(last), both - _repeats(pairs)
-            own_score = _with_pairs(_adapted(own, scores), before, both) + class_scores[mark[0]]
-            rows.append((held, len(own), int((counts[own] > 0).sum()), n, float(base[own].sum()), own_score,
-                         -own_score / np.log10(2) / (len(text) + 1)))
+            starts = np.cumsum(sized) - sized
+            found = _text_scores(sized, own, scores[own], counts[own], pairs, pair_counts[pairs], held[some])
+            found += [class_scores[own_marks[i][0]] for i in some]
+            rows += zip(held[some].tolist(), sized.tolist(), np.add.reduceat((counts[own] > 0).astype(np.int64), starts).tolist(),
+                        [n] * len(some), np.add.reduceat(base[own], starts).tolist(), found.tolist(),
+                        (-found / np.log10(2) / [len(texts[i]) + 1 for i in some]).tolist())
         left = left.drop_columns([BUNDLE, "_held"])
         for name, column in zip(added, zip(*rows)):
             left = left.append_column(name, pa.array(column))
