@@ -1,18 +1,30 @@
 """Item-to-item cosine similarity over co-raters.
 
-Ratings are deduplicated per (user, item), hash-partitioned once by user and
-self-joined on user with item1 < item2, so each pair appears once per
-co-rater; the per-pair sums are partial aggregates.  The deduplicated ratings
-are stored before the join: only a join that reads its shuffles directly lets
-adaptive execution split a user with a very large history."""
+Pairs of items are far more than ratings, so they are never shuffled one by one.
+Items are numbered and cut into blocks; every rating is sent to the pairs of
+blocks that its user's items lie in, and one group sums up all item pairs of two
+blocks.  The ratings are stored before the join by user: only a join that reads
+its shuffles directly lets adaptive execution split a user with a very large
+history."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.aggregates import top_n_per_group
-from lakeworks.session import job_dir
+from lakeworks.operators.ranking import row_positions
+from lakeworks.session import job_dir, ship_package
+
+#: Items of a block at most, and ratings that one group sums up on average at most.
+BLOCK, GROUP = 2048, 4_000_000
+#: Sums over the co-raters of two items with ratings x and y; the last two count known ratings.
+_SUMS = ["_sxy", "_sxx", "_syy", "_sx", "_sy", "_nx", "_ny"]
 
 
 def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
@@ -23,51 +35,110 @@ def latest_ratings(ratings: DataFrame, user: str = "user_id", item: str = "movie
     return latest.select(user, item, F.col(f"_latest.{value}").alias(value))
 
 
-def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
-                   value: str = "rating") -> DataFrame:
-    """(user, item1, item2, x, y) for every user who rated both items, with
-    item1 < item2.  ``ratings`` must hold one row per (user, item); when it
-    is already hash-partitioned by user the join adds no shuffle."""
-    by_user = ratings.select(user, item, value)
-    a = by_user.select(F.col(user), F.col(item).alias("item1"), F.col(value).alias("x"))
-    b = by_user.select(F.col(user), F.col(item).alias("item2"), F.col(value).alias("y"))
-    return a.join(b, user).where(F.col("item1") < F.col("item2"))
-
-
-def _pair_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    agg = pairs.groupBy(*keys).agg(
-        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"), F.sum(y * y).alias("_syy"),
-        F.count(F.lit(1)).alias("co_raters"), F.avg("x").alias("mean_rating1"),
-        F.avg("y").alias("mean_rating2"))
+def matches(first: np.ndarray, count: np.ndarray, most: int = 1 << 22) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair every row i with the ``count[i]`` rows from ``first[i]`` on: indices of
+    both, in pieces of about ``most`` pairs."""
+    ends, at, done = np.cumsum(count), 0, 0
+    while at < len(count):
+        to = max(at + 1, int(np.searchsorted(ends, done + most, "right")))
+        n = count[at:to]
+        right = np.arange(ends[to - 1] - done) + np.repeat(first[at:to] - (ends[at:to] - n - done), n)
+        yield np.repeat(np.arange(at, to), n), right
+        at, done = to, ends[to - 1]
+
+
+def _block_sums(size: int, least: int):
+    """Sums of all item pairs with ``least`` co-raters in a group's two blocks of ``size`` items."""
+    def sums(table: pa.Table) -> pa.Table:
+        low, high = table["_low"][0].as_py(), table["_high"][0].as_py()
+        user = table["_user"].combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.argsort(user, kind="stable")
+        user, at = user[order], table["_at"].to_numpy()[order]
+        rating = pc.fill_null(table["_rating"], 0.0).to_numpy()[order]
+        known = pc.is_valid(table["_rating"]).to_numpy()[order].astype(float)
+        left, right = (np.flatnonzero(at // size == block) for block in (low, high))
+        first = np.searchsorted(user[right], user[left])
+        count = np.searchsorted(user[right], user[left], "right") - first
+        n, totals = np.zeros(size * size, dtype=np.int64), np.zeros((len(_SUMS), size * size))
+        for i, j in matches(first, count):
+            i, j = left[i], right[j]
+            if low == high:
+                ordered = at[i] < at[j]
+                i, j = i[ordered], j[ordered]
+            pair = at[i] % size * size + at[j] % size
+            x, y = rating[i], rating[j]
+            n += np.bincount(pair, minlength=size * size)
+            for total, value in zip(totals, (x * y, x * x, y * y, x, y)):
+                total += np.bincount(pair, value, size * size)
+            if not known.all():
+                for total, value in zip(totals[5:], (known[i], known[j])):
+                    total += np.bincount(pair, value, size * size)
+        if known.all():
+            totals[5:] = n
+        pair = np.flatnonzero(n >= least)
+        return pa.table({"_at1": low * size + pair // size, "_at2": high * size + pair % size, "co_raters": n[pair],
+                         **{name: total[pair] for name, total in zip(_SUMS, totals)}})
+
+    return sums
+
+
+def co_rated_pairs(ratings: DataFrame, items: int, min_raters: int = 1) -> DataFrame:
+    """Sums over the co-raters of every two items that at least ``min_raters``
+    users rated both.  ``ratings`` is a stored table of ``_user``, ``_at`` (the
+    item's number from 0 to ``items`` - 1) and ``_rating``."""
+    ship_package(ratings.sparkSession)
+    size = min(BLOCK, max(64, -(-items // 8)))  # a few items make several groups too
+    ratings = ratings.withColumn("_block", F.floor(F.col("_at") / size))
+    largest = ratings.groupBy("_block").count().agg(F.max("count")).first()[0] or 0
+    # users are dealt over several groups where two blocks have very many ratings
+    parts = -(-2 * largest // GROUP) or 1
+    blocks = ratings.select("_user", F.col("_block").alias("_other")).distinct()
+    sent = ratings.join(blocks, "_user").select(
+        F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"),
+        F.pmod(F.xxhash64("_user"), F.lit(parts)).alias("_part"), "_user", "_at", "_rating")
+    sums = sent.groupBy("_low", "_high", "_part").applyInArrow(
+        _block_sums(size, min_raters if parts == 1 else 1),
+        "_at1 long, _at2 long, co_raters long, " + ", ".join(f"{name} double" for name in _SUMS))
+    if parts == 1:
+        return sums
+    return sums.groupBy("_at1", "_at2").agg(*[F.sum(c).alias(c) for c in ["co_raters", *_SUMS]]) \
+        .where(F.col("co_raters") >= min_raters)
+
+
+def _scores(sums: DataFrame, keys: list[str]) -> DataFrame:
     den = F.sqrt(F.col("_sxx").cast("double") * F.col("_syy").cast("double"))
     score = F.least(F.coalesce(F.try_divide(F.col("_sxy").cast("double"), den), F.lit(0.0)), F.lit(1.0))
-    return agg.select(*keys, score.alias("score"), F.col("co_raters").cast("bigint"),
-                      F.col("mean_rating1").cast("double"), F.col("mean_rating2").cast("double"))
+    return sums.select(*keys, score.alias("score"), F.col("co_raters").cast("bigint"),
+                       F.try_divide("_sx", "_nx").cast("double").alias("mean_rating1"),
+                       F.try_divide("_sy", "_ny").cast("double").alias("mean_rating2"))
 
 
 def item_similarity(ratings: DataFrame, user: str = "user_id", item: str = "movie_id",
                     value: str = "rating", ts: str | None = "rated_at",
                     pair_names: tuple[str, str] = ("movie1", "movie2"),
                     min_raters: int = 1) -> DataFrame:
-    """Per item pair (item1 < item2) with a co-rater: cosine score over
-    co-raters only (0 when a norm is 0), co-rater count and both means.
+    """Per item pair (item1 < item2) with at least ``min_raters`` co-raters:
+    cosine score over co-raters only (0 when a norm is 0), co-rater count and
+    both means.
 
-    Without ``ts`` the ratings must already hold one row per (user, item).
-    Items with fewer than ``min_raters`` raters are left out before the join
-    (no pair of theirs can have that many co-raters)."""
+    Without ``ts`` the ratings must already hold one row per (user, item)."""
     spark = ratings.sparkSession
-    stored = job_dir(spark, "latest_ratings")
+    stored, numbers, numbered = (job_dir(spark, name) for name in ("latest_ratings", "items", "numbered_ratings"))
     (latest_ratings(ratings, user, item, value, ts) if ts else ratings.select(user, item, value)) \
         .write.parquet(stored)
     kept = spark.read.parquet(stored)
-    if min_raters > 1:
-        rated = kept.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_raters)
-        filtered = job_dir(spark, "often_rated")
-        kept.join(rated, item, "left_semi").write.parquet(filtered)
-        kept = spark.read.parquet(filtered)
-    scores = _pair_scores(co_rated_pairs(kept, user, item, value), ["item1", "item2"])
-    return scores.withColumnsRenamed({"item1": pair_names[0], "item2": pair_names[1]})
+    # no pair of an item with fewer raters can have that many
+    often = kept.where(F.col(item).isNotNull()).groupBy(item).count().where(F.col("count") >= min_raters)
+    row_positions(often, [item], name="_at").select(item, (F.col("_at") - 1).alias("_at")).write.parquet(numbers)
+    items = spark.read.parquet(numbers)
+    # in many files, so that a heavy user's ratings come from many tasks and can be split
+    kept.where(F.col(user).isNotNull()).join(items, item).select(
+        F.col(user).alias("_user"), "_at", F.col(value).cast("double").alias("_rating")) \
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(numbered)
+    pairs = co_rated_pairs(spark.read.parquet(numbered), items.count(), min_raters)
+    for at, name in zip(("_at1", "_at2"), pair_names):
+        pairs = pairs.join(items.select(F.col("_at").alias(at), F.col(item).alias(name)), at)
+    return _scores(pairs, list(pair_names))
 
 
 def similar_to_item(ratings: DataFrame, item_id: int, min_score: float, min_pairs: int,
@@ -81,7 +152,10 @@ def similar_to_item(ratings: DataFrame, item_id: int, min_score: float, min_pair
     target = ratings.where(F.col(item) == item_id).select(user, F.col(value).alias("x"))
     others = ratings.where(F.col(item) != item_id).select(user, F.col(item).alias("candidate"),
                                                          F.col(value).alias("y"))
-    scores = _pair_scores(target.join(others, user), ["candidate"])
+    x, y = F.col("x"), F.col("y")
+    sums = target.join(others, user).groupBy("candidate").agg(F.count("*").alias("co_raters"), *[
+        f(v).alias(name) for name, f, v in zip(_SUMS, [F.sum] * 5 + [F.count] * 2, (x * y, x * x, y * y, x, y, x, y))])
+    scores = _scores(sums, ["candidate"])
     keep = (F.col("score") > min_score) & (F.col("co_raters") > min_pairs)
     if min_rating is not None:
         keep = keep & (F.col("mean_rating2") > min_rating)

@@ -4,6 +4,8 @@ rating splits and errors for offline evaluation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,28 +178,24 @@ def run_recommend_movies(spark: SparkSession, data_dir: str, min_score: float =
 
 def recommender_errors(folds: DataFrame, k: int = 5, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:
     """Errors of predicted ratings per fold, each predicted from the rows of
-    the other folds alone.
-
-    All folds are computed side by side: a rating is sent to every fold, and
-    users and movies carry the fold in their key, so that ratings of different
-    folds never meet."""
+    the other folds alone."""
     spark = folds.sparkSession
     folder = job_dir(spark, "fold_ratings")
-    keyed = [F.struct("in_fold", c).alias(c) for c in ("user_id", "movie_id")]
-    in_every_fold(folds, k).select("part", *keyed, "rating", "rated_at").write.partitionBy("part").parquet(folder)
+    folds.select("fold", *RATING_COLUMNS).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    base, test = (latest_ratings(rows.where(F.col("part") == part)) for part in ("base", "test"))
-    pairs = neighbours(item_similarity(rows.where("part = 'base'"), min_raters=min_pairs + 1), min_score, min_pairs)
-    predicted = predict_ratings(test.withColumnRenamed("rating", "real"), base, pairs)
-    fold = F.col("user_id.in_fold").alias("fold")
-    means = base.groupBy(fold).agg(F.avg("rating").alias("mean"))
-    error, plain = F.col("real") - F.col("predicted_rating"), F.col("real") - F.col("mean")
-    errors = predicted.withColumn("fold", fold).join(F.broadcast(means), "fold").groupBy("fold").agg(
-        F.count("*").alias("predicted"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
-    return test.groupBy(fold).agg(F.count("*").alias("test_ratings")).join(errors, "fold", "left").select(
-        F.col("fold").cast("int"), "test_ratings", F.coalesce("predicted", F.lit(0).cast("long")).alias("predicted"),
-        "rmse", "mae", "baseline_rmse")
+    errors = []
+    for fold in range(1, k + 1):
+        others = rows.where(F.col("fold") != fold)
+        base, test = latest_ratings(others), latest_ratings(rows.where(F.col("fold") == fold))
+        pairs = neighbours(item_similarity(others, min_raters=min_pairs + 1), min_score, min_pairs)
+        predicted = predict_ratings(test.withColumnRenamed("rating", "real"), base, pairs)
+        error, plain = F.col("real") - F.col("predicted_rating"), F.col("real") - F.col("mean")
+        sums = predicted.crossJoin(F.broadcast(base.agg(F.avg("rating").alias("mean")))).agg(
+            F.count("*").alias("predicted"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
+        errors.append(test.agg(F.count("*").alias("test_ratings")).where("test_ratings > 0").crossJoin(sums).select(
+            F.lit(fold).alias("fold"), "test_ratings", "predicted", "rmse", "mae", "baseline_rmse"))
+    return reduce(DataFrame.unionByName, errors)
 
 
 def run_recommender_fold_errors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
