@@ -35,10 +35,13 @@ def _in_cells(rows: DataFrame, pairs: DataFrame, user: str, item: str, pick, col
     go to the cell of their item only and are no ratings."""
     spark = rows.sparkSession
     ship_package(spark)
-    folders = [job_dir(spark, name) for name in ("rated_items", "item_pairs")]
-    for table, folder in zip((rows, pairs), folders):
-        table.write.parquet(folder)
-    rows, pairs = (spark.read.parquet(folder) for folder in folders)
+    near, rated = (job_dir(spark, name) for name in ("item_pairs", "rated_items"))
+    pairs.write.parquet(near)
+    pairs = spark.read.parquet(near)
+    # an item without a neighbour is neither predicted nor predicted from
+    paired = pairs.select(F.explode(F.array(item, "neighbour")).alias(item)).distinct()
+    rows.join(paired, item, "left_semi").write.parquet(rated)
+    rows = spark.read.parquet(rated)
     down = max(8, -(-rows.count() // USER_ROWS))  # a small table takes several cores too
     across = max(1, -(-pairs.count() // CELL_PAIRS))
     column = F.pmod(F.xxhash64(item), F.lit(across)).cast("int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.recommend import neighbours, predict_ratings, recommend_items
 from lakeworks.operators.similarity import (item_similarity, latest_ratings, similar_items_all,
-                                            similar_to_item)
+                                            similar_to_item, stored_ratings)
 from lakeworks.operators.splits import block_folds, per_user_holdout
 from lakeworks.session import job_dir, work_root
 from lakeworks.sources.tables import read_table
@@ -171,9 +171,9 @@ def run_block_folds(spark: SparkSession, data_dir: str, k: int = 5,
 def run_recommend_movies(spark: SparkSession, data_dir: str, min_score: float = 0.97,
                          min_pairs: int = 50, k: int = 10) -> DataFrame:
     """Every user's ten unseen movies with the highest predicted rating."""
-    ratings = read_ratings(spark, data_dir)
-    pairs = neighbours(item_similarity(ratings, min_raters=min_pairs + 1), min_score, min_pairs)
-    return recommend_items(latest_ratings(ratings), pairs, k)
+    ratings = stored_ratings(read_ratings(spark, data_dir))
+    pairs = neighbours(item_similarity(ratings, ts=None, min_raters=min_pairs + 1), min_score, min_pairs)
+    return recommend_items(ratings, pairs, k)
 
 
 def recommender_errors(folds: DataFrame, k: int = 5, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:

@@ -110,3 +110,14 @@ def test_fold_errors_match_a_plain_computation(spark):
 def test_fold_errors_of_the_ratings(spark, sf001):
     rows = movies.run_recommender_fold_errors(spark, sf001).collect()
     assert sorted(r.fold for r in rows) == [1, 2, 3, 4, 5] and all(r.predicted <= r.test_ratings for r in rows)
+
+
+def test_pair_sums_are_not_shuffled(spark, monkeypatch):
+    """Blocks with many ratings: pairs outnumber ratings by far and stay in their group."""
+    from lakeworks.operators import similarity
+    monkeypatch.setattr(similarity, "GROUP", 50)
+    ratings = spark.range(600).selectExpr("id % 30 AS user_id", "id DIV 30 AS movie_id", "id % 5 + 1 AS rating")
+    pairs = similarity.item_similarity(ratings, ts=None, min_raters=2)
+    assert "hashpartitioning(_at1" not in pairs._jdf.queryExecution().toString()
+    rows = pairs.collect()
+    assert len(rows) == 190 and all(r.movie1 < r.movie2 and r.co_raters == 30 for r in rows)
