@@ -4,8 +4,6 @@ rating splits and errors for offline evaluation."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from lakeworks.operators.recommend import neighbours, predict_ratings, recommend
 from lakeworks.operators.similarity import (item_similarity, latest_ratings, similar_items_all,
                                             similar_to_item, stored_ratings)
 from lakeworks.operators.splits import block_folds, per_user_holdout
-from lakeworks.session import job_dir, work_root
+from lakeworks.session import job_dir, passing_storage, work_root
 from lakeworks.sources.tables import read_table
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -176,26 +174,34 @@ def run_recommend_movies(spark: SparkSession, data_dir: str, min_score: float =
     return recommend_items(ratings, pairs, k)
 
 
+def _fold_error(rows: DataFrame, fold: int, min_score: float, min_pairs: int) -> list[tuple]:
+    """The errors of one fold's ratings, predicted from the other folds; nothing
+    for a fold without ratings."""
+    base = stored_ratings(rows.where(F.col("fold") != fold))
+    test = latest_ratings(rows.where(F.col("fold") == fold))
+    pairs = neighbours(item_similarity(base, ts=None, min_raters=min_pairs + 1), min_score, min_pairs)
+    predicted = predict_ratings(test.withColumnRenamed("rating", "real"), base, pairs)
+    error, plain = F.col("real") - F.col("predicted_rating"), F.col("real") - F.col("mean")
+    sums = predicted.crossJoin(F.broadcast(base.agg(F.avg("rating").alias("mean")))).agg(
+        F.count("*").alias("predicted"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
+    found = test.agg(F.count("*").alias("test_ratings")).where("test_ratings > 0").crossJoin(sums).collect()
+    return [(fold, *row) for row in found]
+
+
 def recommender_errors(folds: DataFrame, k: int = 5, min_score: float = 0.97, min_pairs: int = 50) -> DataFrame:
     """Errors of predicted ratings per fold, each predicted from the rows of
-    the other folds alone."""
+    the other folds alone.  Folds run one after the other, so that the disk holds
+    the tables of one fold only."""
     spark = folds.sparkSession
     folder = job_dir(spark, "fold_ratings")
     folds.select("fold", *RATING_COLUMNS).write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    errors = []
+    rows, errors = spark.read.parquet(folder), []
     for fold in range(1, k + 1):
-        others = rows.where(F.col("fold") != fold)
-        base, test = latest_ratings(others), latest_ratings(rows.where(F.col("fold") == fold))
-        pairs = neighbours(item_similarity(others, min_raters=min_pairs + 1), min_score, min_pairs)
-        predicted = predict_ratings(test.withColumnRenamed("rating", "real"), base, pairs)
-        error, plain = F.col("real") - F.col("predicted_rating"), F.col("real") - F.col("mean")
-        sums = predicted.crossJoin(F.broadcast(base.agg(F.avg("rating").alias("mean")))).agg(
-            F.count("*").alias("predicted"), F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(plain * plain)).alias("baseline_rmse"))
-        errors.append(test.agg(F.count("*").alias("test_ratings")).where("test_ratings > 0").crossJoin(sums).select(
-            F.lit(fold).alias("fold"), "test_ratings", "predicted", "rmse", "mae", "baseline_rmse"))
-    return reduce(DataFrame.unionByName, errors)
+        with passing_storage(spark):
+            errors += _fold_error(rows, fold, min_score, min_pairs)
+    return spark.createDataFrame(errors, "fold int, test_ratings long, predicted long, rmse double, mae double, "
+                                         "baseline_rmse double")
 
 
 def run_recommender_fold_errors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -121,3 +121,15 @@ def test_pair_sums_are_not_shuffled(spark, monkeypatch):
     assert "hashpartitioning(_at1" not in pairs._jdf.queryExecution().toString()
     rows = pairs.collect()
     assert len(rows) == 190 and all(r.movie1 < r.movie2 and r.co_raters == 30 for r in rows)
+
+
+def test_passing_storage_removes_what_a_step_stored(spark):
+    from pathlib import Path
+    from lakeworks.session import job_dir, passing_storage
+    kept = job_dir(spark, "kept")
+    spark.range(3).write.parquet(kept)
+    with passing_storage(spark):
+        passing = job_dir(spark, "passing")
+        spark.range(3).write.parquet(passing)
+    plain = lambda folder: Path(folder.removeprefix("file:"))
+    assert plain(kept).exists() and not plain(passing).exists()
