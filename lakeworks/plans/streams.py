@@ -127,11 +127,18 @@ SELECT host, min(event_time), date_diff('second', min(event_time), max(event_tim
 FROM v GROUP BY host, visit"""
 
 
+def distinct_hits(lines: DataFrame) -> DataFrame:
+    """Host, time and endpoint of every different well-formed line.  Lines are
+    parsed before copies are dropped: parsing is the costly part, and the
+    shuffle that finds copies may leave the lines in very few tasks."""
+    parsed = lines.select("line", parse_access_log("line").alias("p")) \
+        .select("line", "p.host", "p.event_time", "p.endpoint").where("host is not null")
+    return parsed.distinct().drop("line")
+
+
 def run_host_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Visits of every host in the access log; a line delivered again counts once."""
-    lines = read_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA).select("line").distinct()
-    hits = lines.select(parse_access_log("line").alias("p")).select("p.*").where("host is not null")
-    return host_visits(hits, 60 * gap_minutes)
+    return host_visits(distinct_hits(read_table(spark, data_dir, "log_lines", LOG_LINE_SCHEMA)), 60 * gap_minutes)
 
 
 def run_top_urls_sliding(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -133,3 +133,13 @@ def test_passing_storage_removes_what_a_step_stored(spark):
         spark.range(3).write.parquet(passing)
     plain = lambda folder: Path(folder.removeprefix("file:"))
     assert plain(kept).exists() and not plain(passing).exists()
+
+
+def test_log_lines_are_parsed_before_copies_are_sought(spark):
+    # made-up log lines, one of them delivered twice and one malformed
+    line = 'a - - [01/Mar/2024:10:00:0{} +0000] "GET /x HTTP/1.1" 200 5'
+    lines = spark.createDataFrame([(line.format(1),), (line.format(1),), (line.format(2),), ("bad",)], "line string")
+    hits = streams.distinct_hits(lines)
+    assert sorted(r.event_time.second for r in hits.collect()) == [1, 2]
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("regexp_replace")  # the plan lists the last step first
