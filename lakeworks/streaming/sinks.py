@@ -23,6 +23,15 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict,
     return writer.start()
 
 
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """All rows of a small result in one partition, in their order.  Sorting
+    and all else before it keep their own tasks; ``coalesce(1)`` would run them
+    in a single task that holds the sort memory of every partition at once."""
+    place = "_place"
+    return df.withColumn(place, F.monotonically_increasing_id()).repartition(1) \
+        .sortWithinPartitions(place).drop(place)
+
+
 def publish_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "complete",
                       trigger: dict | None = None, name: str | None = None,
                       single_file: bool = False, order_by: list | None = None) -> StreamingQuery:
@@ -44,7 +53,7 @@ def publish_snapshots(df: DataFrame, path: str, checkpoint: str, mode: str = "co
             ordered = batch.orderBy(*order_by) if order_by else batch
             out = ordered.select(F.to_json(F.struct(*batch.columns)).alias("value"))
             if single_file:
-                out = out.coalesce(1)
+                out = in_one_partition(out)
             out.write.mode("overwrite").text(f"{path}/batch={batch_id:010d}")
         finally:
             if order_by:

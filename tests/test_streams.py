@@ -14,6 +14,7 @@ from lakeworks.plans import streams
 from lakeworks.plans.taxi import read_trips
 from lakeworks.sources.tables import TRIP_COLUMNS
 from lakeworks.streaming.marts import decode_trip_messages, sliding_counts
+from lakeworks.streaming.sinks import in_one_partition
 
 
 def test_decode_keeps_fields_and_quarantines_junk(spark):
@@ -213,3 +214,14 @@ def test_a_backlog_is_taken_in_batches_by_size(spark, sf0001, scratch):
                                              for a, b in zip(sorted(map(tuple, got)), want))
         batches = [f for f in os.listdir(f"{scratch}/work/checkpoint/offsets") if f.isdigit()]
         assert len(batches) >= 3
+
+
+def test_a_result_in_one_partition_keeps_its_order_and_its_tasks(spark):
+    from pyspark import TaskContext
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    ordered = spark.range(0, 800, 1, 8).select("id", task("id").alias("task"))
+    got = in_one_partition(ordered)
+    assert got.rdd.getNumPartitions() == 1
+    rows = got.collect()
+    assert [r.id for r in rows] == list(range(800))
+    assert len({r.task for r in rows}) == 8
