@@ -4,17 +4,21 @@ numbered by size, and cost/silhouette of divisive clusterings by k."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from lakeworks.session import work_root
 
 #: Steps after which segments that do not settle are reported.
 MAX_STEPS = 300
+#: Clusterings fitted at the same time.
+FITS_AT_ONCE = 4
 
 
 def standardize(df: DataFrame, cols: Sequence[str], suffix: str = "_z",
@@ -80,19 +84,25 @@ def kmeans_segments(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 2,
 
 def divisive_cost_by_k(df: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 1) -> DataFrame:
     """For each k: the within-cluster cost and silhouette of a bisecting
-    k-means clustering, to help choose the number of segments."""
+    k-means clustering, to help choose the number of segments.
+
+    A fit is a long row of short jobs, so several run at the same time, on rows
+    packed into no more partitions than their size asks for."""
     spark = df.sparkSession
     vec = VectorAssembler(inputCols=list(cols), outputCol="features").transform(df).select("features")
-    vec = vec.cache()
-    rows = []
+    vec = vec.hint("rebalance").cache()
+
+    def cost(k: int) -> tuple:
+        model = BisectingKMeans(k=k, seed=seed).fit(vec)
+        pred = model.transform(vec)
+        sil = ClusteringEvaluator().evaluate(pred) if pred.select("prediction").distinct().count() > 1 \
+            else None
+        return int(k), float(model.summary.trainingCost), sil, int(len(model.clusterCenters()))
+
     try:
-        for k in ks:
-            model = BisectingKMeans(k=k, seed=seed).fit(vec)
-            pred = model.transform(vec)
-            sil = ClusteringEvaluator().evaluate(pred) if pred.select("prediction").distinct().count() > 1 \
-                else None
-            rows.append((int(k), float(model.summary.trainingCost), sil,
-                         int(len(model.clusterCenters()))))
+        vec.count()  # fills the cache once, before the fits share it
+        with ThreadPool(FITS_AT_ONCE) as pool:
+            rows = pool.map(inheritable_thread_target(spark)(cost), ks)
     finally:
         vec.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, silhouette double, clusters int")

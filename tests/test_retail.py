@@ -4,6 +4,7 @@ output is not unique (sample, segments) and of the hypothesis tests."""
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,19 @@ def test_t_test_matches_direct_computation(spark, sf001):
     assert math.isclose(got.t, t, rel_tol=1e-9)
     assert got.df == len(a) + len(b) - 2
     assert 0 <= got.p_value <= 1
+
+
+def test_segment_costs_are_fitted_side_by_side(spark, monkeypatch):
+    from lakeworks.operators import segments
+    both = threading.Barrier(2, timeout=60)
+
+    class Fit(segments.BisectingKMeans):
+        def fit(self, *args):
+            both.wait()  # breaks unless another fit has begun
+            return super().fit(*args)
+
+    monkeypatch.setattr(segments, "BisectingKMeans", Fit)
+    points = spark.range(40).selectExpr("double(id % 4) AS x", "double(id % 2) AS y")
+    got = segments.divisive_cost_by_k(points, ["x", "y"], [2, 4]).collect()
+    assert [(r.k, r.clusters) for r in got] == [(2, 2), (4, 4)]
+    assert got[1].cost < 1e-9 < got[0].cost
